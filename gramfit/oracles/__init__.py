@@ -1,0 +1,18 @@
+"""Reference SQL for DuckDB stating what queries return, used to test the Spark jobs.
+
+Each ``<name>.sql`` file here computes the result of the job of the same name
+over the input tables registered as views under their table names.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    """Map of job name to its DuckDB SQL text."""
+    out = {}
+    for item in sorted(resources.files(__package__).iterdir(), key=lambda p: p.name):
+        if item.name.endswith(".sql"):
+            out[item.name[: -len(".sql")]] = item.read_text()
+    return out
