@@ -129,7 +129,7 @@ DENSE_WITH_REASON = f"""
 SELECT c.*, m.n_cols,
   CASE WHEN c.vals IS NULL THEN 'null_list'
        WHEN m.n_cols IS NULL OR len(c.vals) <> m.n_cols THEN 'wrong_length'
-       WHEN list_bool_or(list_transform(c.vals, x -> x IS NULL OR isnan(x) OR isinf(x))) THEN 'bad_element'
+       WHEN list_bool_or(list_transform(c.vals, lambda x: x IS NULL OR isnan(x) OR isinf(x))) THEN 'bad_element'
   END AS reason
 FROM ({CURRENT_DENSE_ROWS}) c LEFT JOIN matrices m ON m.matrix_id = c.matrix_id
 """
