@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gramfit.operators import matrix as mx
 from gramfit.operators.order import with_position
+from gramfit.operators.solve import STATUS_OK, solve_augmented
 from gramfit.plans import cell_fits, cells, dense, housing, keyed, sheets
 from gramfit.plans.wide_fits import fit_wide, solved
 from gramfit.sources.generated import random_cells, random_rows
@@ -159,23 +160,17 @@ def random_matrix_fit(spark: SparkSession, data_dir: str) -> DataFrame:
                                     lambda v, k: v * k.cast("double")),
                          F.lit(0.0), lambda acc, p: acc + p),
     )
-    n = F.size("vals")
-    idx = F.sequence(F.lit(0), n - 1)
-    items = F.concat(
-        F.flatten(F.transform(idx, lambda a: F.transform(
-            F.sequence(a, n - 1),
-            lambda b: F.struct(F.lit("g").alias("kind"), a.cast("long").alias("a"), b.cast("long").alias("b"),
-                               (F.get(F.col("vals"), a) * F.get(F.col("vals"), b)).alias("p"))))),
-        F.transform(idx, lambda a: F.struct(F.lit("b").alias("kind"), a.cast("long").alias("a"),
-                                            F.lit(0).cast("long").alias("b"),
-                                            (F.get(F.col("vals"), a) * F.col("y")).alias("p"))),
-    )
-    sums = rows.select("matrix_id", F.inline(items)).groupBy("matrix_id", "kind", "a", "b").agg(F.sum("p").alias("s"))
-    gram = sums.where(F.col("kind") == "g").select("matrix_id", "a", "b", F.col("s").alias("g"))
-    rhs = sums.where(F.col("kind") == "b").select("matrix_id", "a", F.col("b").alias("t"), F.col("s").alias("v"))
-    from gramfit.operators.solve import solve_normal_equations, STATUS_OK
-    fits = solve_normal_equations(gram, rhs, shapes.select("matrix_id", "n", F.lit(1).cast("long").alias("t")),
-                                  ["matrix_id"], "pinv")
+    # The label is appended as column n, so one sum of products over [X | y]
+    # gives XᵀX and Xᵀy together.
+    aug = F.concat(F.col("vals"), F.array(F.col("y")))
+    size = F.size(aug)
+    items = F.flatten(F.transform(F.sequence(F.lit(0), size - 1), lambda a: F.transform(
+        F.sequence(a, size - 1),
+        lambda b: F.struct(a.cast("long").alias("a"), b.cast("long").alias("b"),
+                           (F.get(aug, a) * F.get(aug, b)).alias("p")))))
+    gram = rows.select("matrix_id", F.inline(items)).groupBy("matrix_id", "a", "b").agg(F.sum("p").alias("g"))
+    fits = solve_augmented(gram, shapes.select("matrix_id", "n", F.lit(1).cast("long").alias("t")),
+                           ["matrix_id"], "pinv")
     return fits.where(F.col("status") == STATUS_OK).select("matrix_id", "j", "theta")
 
 
@@ -263,17 +258,13 @@ def label_vector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def housing_cells_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 13-feature survey fit computed on cells and a label vector."""
-    from gramfit.operators.solve import STATUS_OK, solve_normal_equations
-
     rows = housing.parse_lines(_lines(spark, data_dir))
-    x = mx.wide_to_entries(rows, housing.FEATURES, row_id="line_id")
-    y = rows.select(F.col("line_id").alias("i"), F.col("label").alias("v"))
-    gram = mx.gram_upper(x).withColumn("_model", F.lit(0))
-    rhs = mx.xty_vector(x, y).select(F.lit(0).alias("_model"), F.col("j").alias("a"),
-                                     F.lit(0).cast("long").alias("t"), F.col("b").alias("v"))
-    shapes = y.agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 0).select(
+    # The label is cell column 13 of [X | y]; one Gram of the cells gives XᵀX and Xᵀy.
+    cells = mx.wide_to_entries(rows, [*housing.FEATURES, "label"], row_id="line_id")
+    gram = mx.gram_upper(cells).withColumn("_model", F.lit(0))
+    shapes = rows.agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 0).select(
         F.lit(0).alias("_model"), F.lit(len(housing.FEATURES)).cast("long").alias("n"), F.lit(1).cast("long").alias("t"))
-    fits = solve_normal_equations(gram, rhs, shapes, ["_model"], "pinv")
+    fits = solve_augmented(gram, shapes, ["_model"], "pinv")
     names = F.element_at(F.array(*[F.lit(c) for c in housing.FEATURES]), (F.col("j") + 1).cast("int"))
     return fits.where(F.col("status") == STATUS_OK).select("j", names.alias("feature"), "theta")
 

@@ -102,9 +102,21 @@ def _solve_group_factory(keys: Sequence[str], method: str, rtol: float):
     def solve_group(pdf: pd.DataFrame) -> pd.DataFrame:
         key_vals = {k: pdf[k].iloc[0] for k in keys}
         shape = pdf[pdf["kind"] == "shape"]
+        rows = []
+        if shape.empty:
+            # Moments of a key with no shape row belong to no model.
+            return pd.DataFrame(rows, columns=[*keys, "j", "target", "theta", "rank", "status"])
         n = int(shape["r"].iloc[0])
         t = int(shape["c"].iloc[0])
-        rows = []
+        if "aug" in set(pdf["kind"]):
+            # Upper triangle of the Gram of [X | Y]: G is its top-left n x n
+            # block and B = XᵀY its top-right n x t block.
+            aug = pdf[pdf["kind"] == "aug"]
+            top = aug[aug["r"] < n]
+            pdf = pd.concat([
+                top[top["c"] < n].assign(kind="g"),
+                top[(top["c"] >= n) & (top["c"] < n + t)].assign(kind="b", c=lambda d: d["c"] - n),
+            ])
         if n > MAX_FEATURES:
             rows.append((None, None, None, 0, STATUS_TOO_WIDE))
         else:
@@ -166,8 +178,38 @@ def solve_normal_equations(
                       F.col("t").cast("long").alias("c"), F.lit(None).cast("double").alias("val")),
     ]
     stacked = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    # Keep only models that have a shape row; moments of other keys are dropped.
-    stacked = stacked.join(shapes.select(*keys).distinct(), keys, "left_semi")
+    return _solve_stacked(stacked, keys, method, rtol)
+
+
+def solve_augmented(
+    aug_gram: DataFrame,
+    shapes: DataFrame,
+    keys: Sequence[str],
+    method: str = "pinv",
+    rtol: float = DEFAULT_RTOL,
+) -> DataFrame:
+    """Solve G θ = B from the Gram matrix of the augmented matrix [X | Y].
+
+    ``aug_gram``: keys, ``a``, ``b``, ``g`` — the upper triangle (a ≤ b) of
+    [X | Y]ᵀ[X | Y], where Y's columns are numbered n … n+t−1. One join and
+    one aggregate give both XᵀX and XᵀY this way, so the cells are read once.
+    ``shapes``: keys, ``n``, ``t``. Returns what :func:`solve_normal_equations`
+    returns.
+    """
+    if method not in ("inv", "pinv"):
+        raise ValueError(f"method must be 'inv' or 'pinv', not {method!r}")
+    keys = list(keys)
+    stacked = aug_gram.select(
+        *keys, F.lit("aug").alias("kind"), F.col("a").cast("long").alias("r"),
+        F.col("b").cast("long").alias("c"), F.col("g").cast("double").alias("val"),
+    ).unionByName(shapes.select(
+        *keys, F.lit("shape").alias("kind"), F.col("n").cast("long").alias("r"),
+        F.col("t").cast("long").alias("c"), F.lit(None).cast("double").alias("val"),
+    ))
+    return _solve_stacked(stacked, keys, method, rtol)
+
+
+def _solve_stacked(stacked: DataFrame, keys: list[str], method: str, rtol: float) -> DataFrame:
     key_fields = [stacked.schema[k] for k in keys]
     out_schema = T.StructType(
         [T.StructField(f.name, f.dataType, True) for f in key_fields]
@@ -184,9 +226,78 @@ def solve_normal_equations(
     )
 
 
+def _solve_packed_factory(keys: Sequence[str], n_features: int, method: str, rtol: float):
+    upper = [(a, b) for a in range(n_features) for b in range(a, n_features)]
+
+    def solve_batches(batches):
+        for pdf in batches:
+            rows = []
+            pos = {c: k for k, c in enumerate(pdf.columns)}
+            for rec in pdf.itertuples(index=False, name=None):
+                row = {c: rec[k] for c, k in pos.items()}
+                n = int(row["n"])
+                key_vals = [row[k] for k in keys]
+                if n > n_features:
+                    rows.append((*key_vals, None, None, None, 0, STATUS_TOO_WIDE))
+                    continue
+                g = np.zeros((n, n))
+                for a, b in upper:
+                    if b < n:
+                        g[a, b] = g[b, a] = row[f"g_{a + 1}_{b + 1}"]
+                rhs = np.array([[row[f"b_{a + 1}"]] for a in range(n)], dtype=np.float64).reshape(n, 1)
+                theta, rank, status = solve_dense(g, rhs, method, rtol)
+                if theta is None:
+                    rows.append((*key_vals, None, None, None, rank, status))
+                else:
+                    rows.extend((*key_vals, j, 0, float(theta[j, 0]), rank, status) for j in range(n))
+            yield pd.DataFrame(rows, columns=[*keys, "j", "target", "theta", "rank", "status"])
+
+    return solve_batches
+
+
+def solve_packed(
+    packed: DataFrame,
+    n_features: int,
+    keys: Sequence[str],
+    method: str = "pinv",
+    rtol: float = DEFAULT_RTOL,
+) -> DataFrame:
+    """Solve one model per row of packed moments, where the rows already are the models.
+
+    ``packed`` has keys, ``n`` (the width used, at most ``n_features``) and the
+    sums ``g_<a>_<b>`` (a ≤ b) and ``b_<a>`` (1-based) of a wide-moments
+    aggregate. Each row is solved where it lies, with no further shuffle, so
+    the aggregate that produced it runs exactly once. NULL sums (no rows)
+    count as 0. Returns the same columns as :func:`solve_normal_equations`
+    with a single target 0.
+    """
+    if method not in ("inv", "pinv"):
+        raise ValueError(f"method must be 'inv' or 'pinv', not {method!r}")
+    keys = list(keys)
+    sums = [f"g_{a + 1}_{b + 1}" for a in range(n_features) for b in range(a, n_features)]
+    sums += [f"b_{a + 1}" for a in range(n_features)]
+    inputs = packed.select(
+        *keys, F.col("n").cast("long").alias("n"),
+        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in sums],
+    )
+    out_schema = T.StructType(
+        [T.StructField(inputs.schema[k].name, inputs.schema[k].dataType, True) for k in keys]
+        + [
+            T.StructField("j", T.LongType(), True),
+            T.StructField("target", T.LongType(), True),
+            T.StructField("theta", T.DoubleType(), True),
+            T.StructField("rank", T.IntegerType(), True),
+            T.StructField("status", T.StringType(), True),
+        ]
+    )
+    return inputs.mapInPandas(_solve_packed_factory(keys, n_features, method, rtol), schema=out_schema)
+
+
 def _rank_group_factory(keys: Sequence[str], rtol: float):
     def rank_group(pdf: pd.DataFrame) -> pd.DataFrame:
         shape = pdf[pdf["kind"] == "shape"]
+        if shape.empty:
+            return pd.DataFrame({**{k: [] for k in keys}, "rank": []})
         n = int(shape["r"].iloc[0])
         g = np.zeros((n, n))
         gram = pdf[(pdf["kind"] == "g") & (pdf["r"] < n) & (pdf["c"] < n)]
@@ -213,7 +324,6 @@ def gram_rank(
                           ).unionByName(
         shapes.select(*keys, F.lit("shape").alias("kind"), F.col("n").cast("long").alias("r"),
                       F.lit(0).cast("long").alias("c"), F.lit(None).cast("double").alias("val")))
-    stacked = stacked.join(shapes.select(*keys).distinct(), keys, "left_semi")
     schema = T.StructType(
         [T.StructField(stacked.schema[k].name, stacked.schema[k].dataType, True) for k in keys]
         + [T.StructField("rank", T.IntegerType(), True)]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gramfit.operators import matrix as mx
-from gramfit.operators.solve import STATUS_OK, gram_rank, solve_normal_equations
+from gramfit.operators.solve import STATUS_OK, gram_rank, solve_augmented
 from gramfit.plans.cells import (
     design_cells,
     design_target_pairs,
@@ -37,11 +37,16 @@ def design_inputs(clean: DataFrame, matrices: DataFrame) -> tuple[DataFrame, Dat
 
 
 def fit_designs(clean: DataFrame, matrices: DataFrame, method: str = "pinv") -> DataFrame:
-    """Solve every design against all its targets; keeps ``rank`` and ``status`` columns."""
+    """Solve every design against all its targets; keeps ``rank`` and ``status`` columns.
+
+    Target columns are appended to the design as columns n … n+t−1, and one
+    Gram of [X | Y] gives both XᵀX and XᵀY from a single self-join.
+    """
     x, y, shapes = design_inputs(clean, matrices)
-    gram = mx.gram_upper(x, KEY)
-    rhs = mx.xty(x, y, KEY).select("matrix_id", F.col("j").alias("a"), F.col("target").alias("t"), "v")
-    return solve_normal_equations(gram, rhs, shapes, KEY, method=method)
+    y_right = y.join(shapes.select("matrix_id", "n"), KEY, "inner").select(
+        "matrix_id", "i", (F.col("j") + F.col("n")).alias("j"), "v")
+    aug = mx.gram_upper(x.unionByName(y_right), KEY)
+    return solve_augmented(aug, shapes, KEY, method=method)
 
 
 def coefficients(fits: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gramfit.operators.moments import moment_columns, moments_to_long
-from gramfit.operators.solve import STATUS_OK, solve_normal_equations
+from gramfit.operators.moments import moment_columns
+from gramfit.operators.solve import STATUS_OK, solve_packed
 
 _MODEL = "_model"
 
@@ -50,9 +50,7 @@ def fit_wide(
     model_keys = keys or [_MODEL]
     base = df if keys else df.withColumn(_MODEL, F.lit(0))
     packed = wide_moments(base, features, label, model_keys, width).where(F.col("_rows") > 0)
-    gram, rhs = moments_to_long(packed.withColumn("_w", F.col("n")), len(features), model_keys, "_w")
-    shapes = packed.select(*model_keys, "n", F.lit(1).cast("long").alias("t"))
-    fits = solve_normal_equations(gram, rhs, shapes, model_keys, method=method)
+    fits = solve_packed(packed, len(features), model_keys, method=method)
     names = F.element_at(F.array(*[F.lit(f) for f in features]), (F.col("j") + 1).cast("int"))
     out = fits.select(*model_keys, "j", F.when(F.col("j").isNotNull(), names).alias("feature"),
                       "theta", "rank", "status")
