@@ -10,6 +10,8 @@ line_no) the earliest-loaded row is used.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,18 +36,32 @@ LITERAL_WIDTH = 13
 LITERAL_DELIMITER = "  "
 
 
-def first_loads(lines: DataFrame) -> DataFrame:
+def first_loads(lines: DataFrame, carry: Sequence[Column] = ()) -> DataFrame:
     """One row per (file_name, line_no): the earliest-loaded copy (ties: smaller line_id).
 
     A keyed ``min`` over a struct, combined map-side, rather than a window sort.
+    ``carry`` holds named expressions of the line computed before the
+    aggregate and returned as columns; later references to them read a struct
+    field instead of evaluating the expression again.
     """
-    first = F.min(F.struct("loaded_at", "line_id", "line")).alias("_first")
+    carried = [lines.select(c).columns[0] for c in carry]
+    first = F.min(F.struct("loaded_at", "line_id", "line", *carry)).alias("_first")
     return lines.groupBy("file_name", "line_no").agg(first).select(
         F.col("_first.line_id").alias("line_id"), "file_name", "line_no",
         F.col("_first.line").alias("line"), F.col("_first.loaded_at").alias("loaded_at"),
+        *[F.col(f"_first.{c}").alias(c) for c in carried],
     )
 
 
+def tokenised_first_loads(lines: DataFrame) -> DataFrame:
+    """First loads with their ``tokens``, each line split once, before the aggregate.
+
+    Splitting after the aggregate would let the optimizer copy the split into
+    every field expression and into pushed-down filters.
+    """
+    return first_loads(lines, [whitespace_tokens("line").alias("tokens")])
+
+
 def token(k: int) -> Column:
     """The k-th (1-based) field of the ``tokens`` column, NULL when absent."""
     return F.get(F.col("tokens"), k - 1)
@@ -83,7 +99,7 @@ def typed_fields() -> list[Column]:
 
 def classify(lines: DataFrame) -> DataFrame:
     """First loads with their tokens and reason (NULL for good lines)."""
-    return with_tokens(first_loads(lines)).withColumn("reason", line_reason())
+    return tokenised_first_loads(lines).withColumn("reason", line_reason())
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -123,7 +139,7 @@ def select_features(lines: DataFrame) -> DataFrame:
 def text_fit_rows(lines: DataFrame) -> DataFrame:
     """Rows for the three-feature fit: first loads with exactly 14 fields whose
     fields 1, 2, 3 and 14 are valid decimals (other fields may be bad)."""
-    t = with_tokens(first_loads(lines))
+    t = tokenised_first_loads(lines)
     ok = (F.size("tokens") == N_FIELDS)
     for k in (1, 2, 3, N_FIELDS):
         ok = ok & F.coalesce(token(k).rlike(DECIMAL_PATTERN), F.lit(False))
