@@ -162,13 +162,8 @@ def random_matrix_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # The label is appended as column n, so one sum of products over [X | y]
     # gives XᵀX and Xᵀy together.
-    aug = F.concat(F.col("vals"), F.array(F.col("y")))
-    size = F.size(aug)
-    items = F.flatten(F.transform(F.sequence(F.lit(0), size - 1), lambda a: F.transform(
-        F.sequence(a, size - 1),
-        lambda b: F.struct(a.cast("long").alias("a"), b.cast("long").alias("b"),
-                           (F.get(aug, a) * F.get(aug, b)).alias("p")))))
-    gram = rows.select("matrix_id", F.inline(items)).groupBy("matrix_id", "a", "b").agg(F.sum("p").alias("g"))
+    aug = rows.select("matrix_id", F.concat(F.col("vals"), F.array(F.col("y"))).alias("aug"))
+    gram = mx.array_gram_upper(aug, "aug", ["matrix_id"])
     fits = solve_augmented(gram, shapes.select("matrix_id", "n", F.lit(1).cast("long").alias("t")),
                            ["matrix_id"], "pinv")
     return fits.where(F.col("status") == STATUS_OK).select("matrix_id", "j", "theta")

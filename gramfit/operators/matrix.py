@@ -96,11 +96,34 @@ def gram_upper(cells: DataFrame, keys: Keys = ()) -> DataFrame:
 
 
 def symmetric_from_upper(upper: DataFrame, keys: Keys = (), a: str = "a", b: str = "b", g: str = "g") -> DataFrame:
-    """Both triangles from an upper triangle, the diagonal once; no shuffle."""
-    mirror = upper.where(F.col(a) != F.col(b)).select(
-        *keys, F.col(b).alias(a), F.col(a).alias(b), F.col(g)
+    """Both triangles from an upper triangle, the diagonal once.
+
+    Each row is mirrored where it lies (a generator, no shuffle), so the
+    upper triangle is computed once however it was produced.
+    """
+    same = F.array(F.struct(F.col(a).alias(a), F.col(b).alias(b)))
+    both = F.array(F.struct(F.col(a).alias(a), F.col(b).alias(b)), F.struct(F.col(b).alias(a), F.col(a).alias(b)))
+    return upper.select(*keys, F.inline(F.when(F.col(a) == F.col(b), same).otherwise(both)), g)
+
+
+def array_gram_upper(rows: DataFrame, values: str, keys: Keys = ()) -> DataFrame:
+    """Upper triangle (a ≤ b) of Σ vᵀv over rows holding an array ``values``: keys, ``a``, ``b``, ``g``.
+
+    Each row's products are formed inside the row, with no join, and the keyed
+    sum combines map-side, so a task ships at most n(n+1)/2 partial sums per
+    key. Rows with an empty array add nothing.
+    """
+    v = F.col("_vals")
+    last = F.size(v) - 1
+    pairs = (
+        rows.select(*keys, F.col(values).alias("_vals"))
+        .where(F.size("_vals") > 0)
+        .select(*keys, "_vals", F.explode(F.sequence(F.lit(0), last)).alias("a"))
+        .select(*keys, "_vals", "a", F.explode(F.sequence(F.col("a"), last)).alias("b"))
+    )
+    return pairs.groupBy(*keys, F.col("a").cast("long").alias("a"), F.col("b").cast("long").alias("b")).agg(
+        F.sum(F.get(v, F.col("a")) * F.get(v, F.col("b"))).alias("g")
     )
-    return upper.select(*keys, a, b, g).unionByName(mirror)
 
 
 def gram_entries(cells: DataFrame, keys: Keys = ()) -> DataFrame:

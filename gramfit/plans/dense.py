@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gramfit.functions import is_finite
+from gramfit.operators import matrix as mx
 
 REASON_NULL_LIST = "null_list"
 REASON_WRONG_LENGTH = "wrong_length"
@@ -68,17 +69,4 @@ def dense_gram(current: DataFrame, matrices: DataFrame) -> DataFrame:
     sums per matrix.
     """
     rows = good_rows(current, matrices)
-    idx = F.sequence(F.lit(0), F.col("_n") - 1)
-    products = F.flatten(F.transform(idx, lambda a: F.transform(
-        F.sequence(a, F.col("_n") - 1),
-        lambda b: F.struct(a.cast("long").alias("a"), b.cast("long").alias("b"),
-                           (F.get(F.col("vals"), a) * F.get(F.col("vals"), b)).alias("p")),
-    )))
-    upper = (
-        rows.where(F.col("_n") > 0)
-        .select("matrix_id", F.inline(products))
-        .groupBy("matrix_id", "a", "b")
-        .agg(F.sum("p").alias("g"))
-    )
-    mirror = upper.where(F.col("a") != F.col("b")).select("matrix_id", F.col("b").alias("a"), F.col("a").alias("b"), "g")
-    return upper.unionByName(mirror)
+    return mx.symmetric_from_upper(mx.array_gram_upper(rows, "vals", ["matrix_id"]), ["matrix_id"])
