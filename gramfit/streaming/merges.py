@@ -1,7 +1,7 @@
 """Restartable keyed merges: current labels and current dense rows.
 
-Both keep their table in Spark's streaming state store as a keyed
-aggregation whose result does not depend on arrival order, publish every
+Both keep their table in Spark's streaming state store as keyed
+aggregations whose results do not depend on arrival order, publish every
 changed key after each micro-batch (the upsert), and fold the published
 epochs back into one row per key when read.
 """
@@ -37,19 +37,16 @@ def start_label_merge(stream: DataFrame, out_dir: str, checkpoint_dir: str, avai
                       ) -> StreamingQuery:
     """Merge a stream of label deliveries by row_id.
 
-    The state holds each row's distinct non-NULL deliveries (a handful per
-    row), so exact copies count once however far apart they arrive; the
-    current label is the latest labeled_at, ties to the larger y.
+    Streaming de-duplication, hashed on all four columns, keeps each distinct
+    non-NULL delivery once however far apart the copies arrive; the per-row
+    state after it is only the latest version and a count. The current label
+    is the latest labeled_at, ties to the larger y, then the larger source.
     """
-    distinct = stream.select(*LABEL_COLUMNS).where(F.col("y").isNotNull())
+    distinct = stream.select(*LABEL_COLUMNS).where(F.col("y").isNotNull()).dropDuplicates(LABEL_COLUMNS)
     merged = (
         distinct.groupBy("row_id")
-        .agg(F.collect_set(F.struct("labeled_at", "y", "source")).alias("_versions"))
-        .select(
-            "row_id",
-            F.array_max("_versions").alias("_cur"),
-            F.size("_versions").cast("long").alias("versions"),
-        )
+        .agg(F.max(F.struct("labeled_at", "y", "source")).alias("_cur"),
+             F.count(F.lit(1)).alias("versions"))
         .select("row_id", F.col("_cur.y").alias("y"), F.col("_cur.labeled_at").alias("labeled_at"),
                 F.col("_cur.source").alias("source"), "versions")
     )
