@@ -1,0 +1,28 @@
+"""Joins with a small per-model side whose size is checked before it is broadcast."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest bound, in rows, at which a per-model side is broadcast (a few MB for
+# a row of coefficients per model).
+BROADCAST_MAX_ROWS = 200_000
+
+
+def join_bounded(big: DataFrame, small: DataFrame, on: Sequence[str], bound: DataFrame,
+                 how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only when its size is known to be small.
+
+    ``bound`` is a table with at least as many rows as ``small`` can have (for
+    example the model catalog when ``small`` holds one row per model); it is
+    counted, which is cheap for a catalog. Within ``max_rows`` the small side
+    is broadcast, so the big side is not shuffled by the model key and a hot
+    model cannot land on one task. Beyond it the join is left to the planner
+    (a shuffle join, with adaptive execution splitting skewed partitions).
+    """
+    if bound.count() <= max_rows:
+        return big.join(F.broadcast(small), list(on), how)
+    return big.join(small, list(on), how)

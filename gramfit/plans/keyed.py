@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gramfit.functions import is_finite
 from gramfit.operators.matrix import symmetric_from_upper
+from gramfit.operators.joins import join_bounded
 from gramfit.operators.moments import moment_columns, moments_to_long
 from gramfit.plans.wide_fits import fit_wide, solved
 
@@ -164,7 +165,7 @@ def ols_residuals(features: DataFrame, labels: DataFrame, datasets: DataFrame) -
     wide_theta = theta.groupBy("dataset_id").agg(
         *[F.sum(F.when(F.col("j") == k - 1, F.col("theta"))).alias(f"t{k}") for k in range(1, MAX_FEATURES + 1)]
     )
-    joined = rows.join(wide_theta, "dataset_id", "inner")
+    joined = join_bounded(rows, wide_theta, ["dataset_id"], datasets.select("dataset_id").distinct())
     fitted = F.lit(0.0)
     for k, c in enumerate(FEATURES, start=1):
         fitted = fitted + F.when(F.col("n") >= k, F.col(c) * F.coalesce(F.col(f"t{k}"), F.lit(0.0))).otherwise(0.0)
