@@ -257,8 +257,10 @@ def housing_cells_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     # The label is cell column 13 of [X | y]; one Gram of the cells gives XᵀX and Xᵀy.
     cells = mx.wide_to_entries(rows, [*housing.FEATURES, "label"], row_id="line_id")
     gram = mx.gram_upper(cells).withColumn("_model", F.lit(0))
-    shapes = rows.agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 0).select(
-        F.lit(0).alias("_model"), F.lit(len(housing.FEATURES)).cast("long").alias("n"), F.lit(1).cast("long").alias("t"))
+    # Every row gives all 14 cells, so the (0, 0) sum exists exactly when there are rows;
+    # taking the shape from it avoids a second parse of the text.
+    shapes = gram.where((F.col("a") == 0) & (F.col("b") == 0)).select(
+        "_model", F.lit(len(housing.FEATURES)).cast("long").alias("n"), F.lit(1).cast("long").alias("t"))
     fits = solve_augmented(gram, shapes, ["_model"], "pinv")
     names = F.element_at(F.array(*[F.lit(c) for c in housing.FEATURES]), (F.col("j") + 1).cast("int"))
     return fits.where(F.col("status") == STATUS_OK).select("j", names.alias("feature"), "theta")

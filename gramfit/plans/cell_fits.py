@@ -36,17 +36,31 @@ def design_inputs(clean: DataFrame, matrices: DataFrame) -> tuple[DataFrame, Dat
     return x, y, shapes
 
 
+def augmented_cells(clean: DataFrame, matrices: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cells of [X | Y] per design, and the shapes (matrix_id, n, t).
+
+    One join of the clean cells with a small catalog map sends design cells
+    to columns 0 … n−1 and target cells to n … n+t−1, keyed by the design, so
+    the cell table is read and cleaned once for both sides. A target shared
+    by several designs is sent to each of them.
+    """
+    pairs = design_target_pairs(matrices)
+    maps = pairs.select(F.col("design_id").alias("_src"), "design_id", F.lit(0).cast("long").alias("_off"),
+                        F.col("n").alias("_w")).unionByName(
+        pairs.where(F.col("target_id").isNotNull()).select(
+            F.col("target_id").alias("_src"), "design_id", F.col("n").alias("_off"), F.col("t").alias("_w")))
+    cells = clean.join(maps, clean["matrix_id"] == maps["_src"], "inner").where(F.col("j") < F.col("_w")).select(
+        F.col("design_id").alias("matrix_id"), "i", (F.col("j") + F.col("_off")).alias("j"), "v")
+    return cells, pairs.select(F.col("design_id").alias("matrix_id"), "n", "t")
+
+
 def fit_designs(clean: DataFrame, matrices: DataFrame, method: str = "pinv") -> DataFrame:
     """Solve every design against all its targets; keeps ``rank`` and ``status`` columns.
 
-    Target columns are appended to the design as columns n … n+t−1, and one
-    Gram of [X | Y] gives both XᵀX and XᵀY from a single self-join.
+    One Gram of [X | Y] gives both XᵀX and XᵀY from a single self-join.
     """
-    x, y, shapes = design_inputs(clean, matrices)
-    y_right = y.join(shapes.select("matrix_id", "n"), KEY, "inner").select(
-        "matrix_id", "i", (F.col("j") + F.col("n")).alias("j"), "v")
-    aug = mx.gram_upper(x.unionByName(y_right), KEY)
-    return solve_augmented(aug, shapes, KEY, method=method)
+    cells, shapes = augmented_cells(clean, matrices)
+    return solve_augmented(mx.gram_upper(cells, KEY), shapes, KEY, method=method)
 
 
 def coefficients(fits: DataFrame) -> DataFrame:
