@@ -123,18 +123,57 @@ def design_column_pairs(clean: DataFrame, matrices: DataFrame) -> DataFrame:
     return mx.column_pairs(design_cells(clean, matrices), KEY)
 
 
+def _tagged(clean: DataFrame, maps: DataFrame) -> DataFrame:
+    """Clean cells sent to their owner through a small catalog map (_src, owner, side).
+
+    Both sides of a two-operand job are filtered from this one join, so the
+    cell table is read and cleaned once for both.
+    """
+    # Both indices are required here, so the optimizer adds the same not-NULL
+    # filters to either side and the two sides keep one shared scan.
+    kept = clean.where(F.col("i").isNotNull() & F.col("j").isNotNull())
+    return kept.join(maps, kept["matrix_id"] == maps["_src"], "inner").select(
+        F.col("owner").alias("matrix_id"), "i", "j", "v", "side")
+
+
+def _side(tagged: DataFrame, side: str) -> DataFrame:
+    return tagged.where(F.col("side") == F.lit(side)).select("matrix_id", "i", "j", "v")
+
+
+def design_and_target_cells(clean: DataFrame, matrices: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(cells of every design, cells of each design's target keyed by the design)."""
+    pairs = design_target_pairs(matrices)
+    maps = pairs.select(F.col("design_id").alias("_src"), F.col("design_id").alias("owner"),
+                        F.lit("x").alias("side")).unionByName(
+        pairs.where(F.col("target_id").isNotNull()).select(
+            F.col("target_id").alias("_src"), F.col("design_id").alias("owner"), F.lit("y").alias("side")))
+    tagged = _tagged(clean, maps)
+    return _side(tagged, "x"), _side(tagged, "y")
+
+
+def left_and_right_cells(clean: DataFrame, matrices: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(cells of every left operand with a partner, cells of its right operand keyed by the left)."""
+    pairs = left_right_pairs(matrices)
+    maps = pairs.select(F.col("left_id").alias("_src"), F.col("left_id").alias("owner"),
+                        F.lit("l").alias("side")).unionByName(
+        pairs.select(F.col("right_id").alias("_src"), F.col("left_id").alias("owner"), F.lit("r").alias("side")))
+    tagged = _tagged(clean, maps)
+    return _side(tagged, "l"), _side(tagged, "r")
+
+
 def design_targets_aligned(clean: DataFrame, matrices: DataFrame) -> DataFrame:
     """Each design cell next to its row's first target value."""
-    pairs = design_target_pairs(matrices)
-    labels = target_cells_by_design(clean, pairs).where(F.col("j") == 0).select("matrix_id", "i", "v")
-    return mx.align_entries_labels(design_cells(clean, matrices), labels, KEY)
+    x, y = design_and_target_cells(clean, matrices)
+    labels = y.where(F.col("j") == 0).select("matrix_id", "i", "v")
+    return mx.align_entries_labels(x, labels, KEY)
 
 
 def design_xty_vector(clean: DataFrame, matrices: DataFrame) -> DataFrame:
     """Xᵀy against the first target column, one row per column 0..n−1 (0 when nothing matches)."""
     pairs = design_target_pairs(matrices)
-    labels = target_cells_by_design(clean, pairs).where(F.col("j") == 0).select("matrix_id", "i", "v")
-    b = mx.xty_vector(design_cells(clean, matrices), labels, KEY)
+    x, y = design_and_target_cells(clean, matrices)
+    labels = y.where(F.col("j") == 0).select("matrix_id", "i", "v")
+    b = mx.xty_vector(x, labels, KEY)
     columns = pairs.where(F.col("n") > 0).select(
         F.col("design_id").alias("matrix_id"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)).alias("j"),
@@ -146,21 +185,21 @@ def design_xty_vector(clean: DataFrame, matrices: DataFrame) -> DataFrame:
 
 def design_xty_matrix(clean: DataFrame, matrices: DataFrame) -> DataFrame:
     """XᵀY against every target column, for (j, target) pairs that share a row."""
-    pairs = design_target_pairs(matrices)
-    return mx.xty(design_cells(clean, matrices), target_cells_by_design(clean, pairs), KEY)
+    x, y = design_and_target_cells(clean, matrices)
+    return mx.xty(x, y, KEY)
 
 
 def operand_products(clean: DataFrame, matrices: DataFrame) -> DataFrame:
     """Partial products of each left operand with its right operand."""
-    pairs = left_right_pairs(matrices)
-    out = mx.partial_products(left_cells(clean, pairs), right_cells_by_left(clean, pairs), KEY)
+    left, right = left_and_right_cells(clean, matrices)
+    out = mx.partial_products(left, right, KEY)
     return out.withColumnRenamed("matrix_id", "left_id")
 
 
 def operand_multiply(clean: DataFrame, matrices: DataFrame) -> DataFrame:
     """L·R for each left operand L and its right operand R: left_id, i, j, v."""
-    pairs = left_right_pairs(matrices)
-    out = mx.matrix_multiply(left_cells(clean, pairs), right_cells_by_left(clean, pairs), KEY)
+    left, right = left_and_right_cells(clean, matrices)
+    out = mx.matrix_multiply(left, right, KEY)
     return out.withColumnRenamed("matrix_id", "left_id")
 
 
