@@ -132,21 +132,31 @@ def _tagged(clean: DataFrame, maps: DataFrame) -> DataFrame:
     # Both indices are required here, so the optimizer adds the same not-NULL
     # filters to either side and the two sides keep one shared scan.
     kept = clean.where(F.col("i").isNotNull() & F.col("j").isNotNull())
-    return kept.join(maps, kept["matrix_id"] == maps["_src"], "inner").select(
-        F.col("owner").alias("matrix_id"), "i", "j", "v", "side")
+    joined = kept.join(maps, kept["matrix_id"] == maps["_src"], "inner")
+    if "_last_j" in maps.columns:
+        # The column bound comes from the map, not a literal, so it stays at the
+        # join instead of reaching one side's cleaning step and splitting the scan.
+        joined = joined.where(F.col("_last_j").isNull() | (F.col("j") <= F.col("_last_j")))
+    return joined.select(F.col("owner").alias("matrix_id"), "i", "j", "v", "side")
 
 
 def _side(tagged: DataFrame, side: str) -> DataFrame:
     return tagged.where(F.col("side") == F.lit(side)).select("matrix_id", "i", "j", "v")
 
 
-def design_and_target_cells(clean: DataFrame, matrices: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(cells of every design, cells of each design's target keyed by the design)."""
+def design_and_target_cells(clean: DataFrame, matrices: DataFrame,
+                            first_target_only: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(cells of every design, cells of each design's target keyed by the design).
+
+    With ``first_target_only`` the target side keeps only target column 0.
+    """
     pairs = design_target_pairs(matrices)
+    last_j = F.lit(0 if first_target_only else None).cast("long").alias("_last_j")
     maps = pairs.select(F.col("design_id").alias("_src"), F.col("design_id").alias("owner"),
-                        F.lit("x").alias("side")).unionByName(
+                        F.lit("x").alias("side"), F.lit(None).cast("long").alias("_last_j")).unionByName(
         pairs.where(F.col("target_id").isNotNull()).select(
-            F.col("target_id").alias("_src"), F.col("design_id").alias("owner"), F.lit("y").alias("side")))
+            F.col("target_id").alias("_src"), F.col("design_id").alias("owner"), F.lit("y").alias("side"),
+            last_j))
     tagged = _tagged(clean, maps)
     return _side(tagged, "x"), _side(tagged, "y")
 
@@ -163,16 +173,16 @@ def left_and_right_cells(clean: DataFrame, matrices: DataFrame) -> tuple[DataFra
 
 def design_targets_aligned(clean: DataFrame, matrices: DataFrame) -> DataFrame:
     """Each design cell next to its row's first target value."""
-    x, y = design_and_target_cells(clean, matrices)
-    labels = y.where(F.col("j") == 0).select("matrix_id", "i", "v")
+    x, y = design_and_target_cells(clean, matrices, first_target_only=True)
+    labels = y.select("matrix_id", "i", "v")
     return mx.align_entries_labels(x, labels, KEY)
 
 
 def design_xty_vector(clean: DataFrame, matrices: DataFrame) -> DataFrame:
     """Xᵀy against the first target column, one row per column 0..n−1 (0 when nothing matches)."""
     pairs = design_target_pairs(matrices)
-    x, y = design_and_target_cells(clean, matrices)
-    labels = y.where(F.col("j") == 0).select("matrix_id", "i", "v")
+    x, y = design_and_target_cells(clean, matrices, first_target_only=True)
+    labels = y.select("matrix_id", "i", "v")
     b = mx.xty_vector(x, labels, KEY)
     columns = pairs.where(F.col("n") > 0).select(
         F.col("design_id").alias("matrix_id"),
