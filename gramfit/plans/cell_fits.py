@@ -91,11 +91,15 @@ def literal_cells_fit(clean: DataFrame, matrices: DataFrame) -> DataFrame:
 
 def fit_rank_report(clean: DataFrame, matrices: DataFrame) -> DataFrame:
     """Per design: declared width, rows used, empty columns, numerical rank, full rank."""
-    x, y, shapes = design_inputs(clean, matrices)
     pairs = design_target_pairs(matrices)
-    all_x = design_cells(clean, matrices).select("matrix_id", "i")
-    all_y = target_cells_by_design(clean, pairs).select("matrix_id", "i")
-    n_rows = all_x.unionByName(all_y).groupBy("matrix_id").agg(F.countDistinct("i").alias("n_rows"))
+    shapes = pairs.select(F.col("design_id").alias("matrix_id"), "n", "t")
+    all_x, all_y = design_and_target_cells(clean, matrices)
+    x = all_x.join(shapes.select("matrix_id", "n"), KEY, "inner").where(F.col("j") < F.col("n")).select(
+        "matrix_id", "i", "j", "v")
+    # A clean cell's value is never NULL, so the guard keeps every row; naming
+    # ``v`` stops column pruning from giving this branch its own cell scan.
+    n_rows = all_x.unionByName(all_y).groupBy("matrix_id").agg(
+        F.countDistinct(F.when(F.col("v").isNotNull(), F.col("i"))).alias("n_rows"))
     used_cols = x.groupBy("matrix_id").agg(F.countDistinct("j").alias("_used"))
     rank = gram_rank(mx.gram_upper(x, KEY), shapes, KEY)
     return (
