@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from gramfit.llm import spans
 from gramfit.llm.repeats import stretches
 from gramfit.llm.tables import saved
-from gramfit.llm.tokens import Encoder
+from gramfit.llm.tokens import encoder
 
 #: Queues that are served apart; all smaller sources share the last one. Bounds what tasks must know.
 QUEUES = 1_000
@@ -88,10 +88,10 @@ def pack(
         raise ValueError("quantum has to divide size")
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = Encoder(tokenizer), TaskContext.get().partitionId()
+        encoded_ids, part = encoder(tokenizer), TaskContext.get().partitionId()
         end, seen = np.array([end_id], "<u4").tobytes(), {}
         for batch in spans.slices(batches):
-            ids = [x + end for x in encoder.ids(batch.column("text").fill_null("").to_pylist())]
+            ids = [x + end for x in encoded_ids(batch.column("text").fill_null("").to_pylist())]
             before = []
             for queue, x in zip(batch.column("queue").to_pylist(), ids, strict=True):
                 before.append(seen.get(queue, 0))

@@ -7,6 +7,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
+from importlib.metadata import version
 
 import numpy as np
 import pyarrow as pa
@@ -18,75 +19,105 @@ from gramfit.llm.tables import saved, shared_folder
 
 #: Words whose encoding a task remembers.
 REMEMBERED = 400_000
-#: A space that a byte-level tokenizer always puts at the start of the next token.
-BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
-IRREGULAR = re.compile(r"\s | \s|^ | $")
+#: How a byte-level tokenizer splits a text before it merges bytes.
+BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class Encoder:
-    """Encodes texts with one tokenizer file: .json for tokenizers, .model for sentencepiece.
+def encoder(path: str) -> Callable[[list[str]], list[bytes]]:
+    """A function that encodes texts with a tokenizer file: .json for tokenizers, .model for
+    sentencepiece. Ids come as little-endian unsigned 32-bit integers."""
+    return byte_level_encoder(path) if path.endswith(".json") else PieceEncoder(path)
 
-    Where no token can reach across the space between two words, a text is encoded word by word, and
-    each task remembers the words it has seen. Otherwise whole texts go through the tokenizer.
-    """
 
-    def __init__(self, path: str):
-        self.known: dict[str, bytes] = {}
-        if path.endswith(".json"):
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            from tokenizers import Tokenizer
-
-            tokenizer = Tokenizer.from_file(path)
-            self.many: Callable[[list[str]], list[list[int]]] = lambda texts: [
-                x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            ]
-            kind = json.loads(tokenizer.to_str())
-            split = kind["pre_tokenizer"] or {}
-            self.by_word = kind["normalizer"] is None and kind["model"].get("dropout") is None and (
-                split.get("type"), split.get("use_regex"), split.get("add_prefix_space")
-            ) == ("ByteLevel", True, False)
-            self.words = self._byte_words
-        else:
-            from sentencepiece import SentencePieceProcessor
-
-            pieces = SentencePieceProcessor(model_file=path)
-            self.many = lambda texts: pieces.encode(texts, num_threads=1)
-            names = (pieces.id_to_piece(i) for i in range(pieces.get_piece_size()))
-            self.by_word = not any(re.search("[^▁]▁", name) for name in names) and (
-                "".join(pieces.encode(" ﬁ  a ", out_type=str)) == "▁▁ﬁ▁▁a▁"
-            )
-            self.words = self._piece_words
+def packed_ids(ids: list[int]) -> bytes:
+    return np.array(ids, "<u4").tobytes()
+
+
+def byte_level_encoder(path: str) -> Callable[[list[str]], list[bytes]]:
+    """Plain byte-level BPE runs in tiktoken, with the file's own vocabulary: the ids are the same,
+    several times faster. Any other kind of file is left to tokenizers."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+
+    def general(texts: list[str]) -> list[bytes]:
+        return [packed_ids(x.ids) for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    kind = json.loads(tokenizer.to_str())
+    model, split, added = kind["model"], kind["pre_tokenizer"] or {}, kind["added_tokens"]
+    plain = (
+        kind["normalizer"] is None
+        and (model["type"], split.get("type")) == ("BPE", "ByteLevel")
+        and split["use_regex"]
+        and not split["add_prefix_space"]
+        and not any(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        # The order of the merges has to be that of the ids.
+        and [model["vocab"]["".join(pair)] for pair in model["merges"]] == [*range(256, 256 + len(model["merges"]))]
+    )
+    if not plain:
+        return general
+    import tiktoken
 
-    def _byte_words(self, text: str) -> list[str]:
-        """The text's words, each but the first with its space in front."""
-        words = BETWEEN_WORDS.split(text) if IRREGULAR.search(text) else text.split(" ")
-        return [words[0], *map(" ".__add__, words[1:])]
+    special = {token["content"]: token["id"] for token in added}
+    letters = byte_letters()
+    ranks = {bytes(map(letters.__getitem__, token)): i for token, i in model["vocab"].items() if token not in special}
+    fast = tiktoken.Encoding("bytes", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
-    def _piece_words(self, text: str) -> list[str]:
-        """The text's words without the one space that the tokenizer puts before each."""
-        text = text.replace("▁", " ")
-        return re.split("(?<! ) ", text) if "  " in text or text[:1] == " " else text.split(" ")
+    def encode(texts: list[str]) -> list[bytes]:
+        try:
+            return [fast.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes() for text in texts]
+        except ValueError:  # a run of white space too long for its regular expressions
+            return general(texts)
 
-    def ids(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
+    return encode
+
+
+def byte_letters() -> dict[str, int]:
+    """The letters that byte-level vocabularies write for bytes: visible Latin-1 characters stand for
+    themselves, the other bytes in turn for the characters from 256 on."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [byte for byte in range(256) if byte not in visible]
+    return {chr(byte): byte for byte in visible} | {chr(256 + i): byte for i, byte in enumerate(others)}
+
+
+class PieceEncoder:
+    """Encodes with sentencepiece. Where no piece can reach from one word into the next, a text is
+    encoded word by word, and the words seen last are remembered."""
+
+    def __init__(self, path: str):
+        from sentencepiece import SentencePieceProcessor
+
+        self.pieces = SentencePieceProcessor(model_file=path)
+        self.known: dict[str, bytes] = {}
+        names = map(self.pieces.id_to_piece, range(self.pieces.get_piece_size()))
+        self.by_word = not any(re.search("[^▁]▁", name) for name in names) and (
+            "".join(self.pieces.encode(" ﬁ  a ", out_type=str)) == "▁▁ﬁ▁▁a▁"  # spaces and letters stay as they are
+        )
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
-            return [np.array(x, "<u4").tobytes() for x in self.many(texts)]
-        split = [self.words(text) if text else [] for text in texts]
+            return [packed_ids(x) for x in self.pieces.encode(texts, num_threads=1)]
+        # Spaces that don't just part two words may join into pieces of their own.
+        regular = [not (text[:1] == " " or text[-1:] == " " or "  " in text or "▁" in text) for text in texts]
+        whole = iter(self.pieces.encode([text for text, plain in zip(texts, regular, strict=True) if not plain], num_threads=1))
+        split = [text.split(" ") if text and plain else [] for text, plain in zip(texts, regular, strict=True)]
         new = list(set().union(*split) - self.known.keys())
         if len(self.known) + len(new) > REMEMBERED:
             self.known, new = {}, list(set().union(*split))
-        self.known.update((word, np.array(x, "<u4").tobytes()) for word, x in zip(new, self.many(new), strict=True))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        self.known.update(zip(new, map(packed_ids, self.pieces.encode(new, num_threads=1)), strict=True))
+        return [
+            b"".join(map(self.known.__getitem__, words)) if plain else packed_ids(next(whole))
+            for words, plain in zip(split, regular, strict=True)
+        ]
 
 
 def tokenizer_version(path: str) -> str:
     """A digest of the tokenizer file and of the library that reads it."""
-    import sentencepiece
-    import tokenizers
-
     with open(path, "rb") as file:
         digest = hashlib.sha256(file.read())
-    digest.update(f"{tokenizers.__version__} {sentencepiece.__version__}".encode())
+    digest.update(f"{version('tokenizers')} {version('sentencepiece')}".encode())
     return digest.hexdigest()
 
 
@@ -112,9 +143,9 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str | None = None) -> D
     missing = texts.join(known, "text_digest", "left_anti")
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer)
+        encode = encoder(tokenizer)
         for batch in spans.slices(batches):
-            counts = [len(ids) // 4 for ids in encoder.ids(batch.column("text").to_pylist())]
+            counts = [len(ids) // 4 for ids in encode(batch.column("text").to_pylist())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("text_digest"), pa.array(counts, pa.int64())], ["text_digest", "n_tokens"]
             )
