@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gramfit.llm import repeats, spans
-from gramfit.llm.tables import saved, with_arrays, with_fields
+from gramfit.llm.tables import forget, saved, with_arrays, with_fields
 
 #: Bytes of dictionary text whose suffixes are sorted together in memory.
 SHARD_BYTES = 2_000_000
@@ -39,20 +39,24 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, crowded: int = CRO
     """
     cut = repeats.Cut(window=length, gram=min(32, max(1, length // 4)))
     found = repeats.repeated_occurrences(docs, cut)
-    phrases = saved(repeats.dictionary(found))
+    phrases = repeats.dictionary(found)
     # A phrase that the parse uses twice is repeated as a whole.
     whole = found.join(phrases.where("times > 1").select("trigger", "phrase"), ["trigger", "phrase"]).select(
         *repeats.TEXT, F.col("first").alias("start"), (F.col("first") + F.col("n")).alias("end")
     )
-    shared = repeats.phrase_texts(docs, phrases.where(f"sharing > 1 and sharing <= {crowded}"), cut)
+    # A phrase that is alone with its trigger has no equal.
+    sharing = phrases.groupBy("trigger").agg(F.count("*").alias("sharing")).where("sharing > 1")
+    sharing = saved(phrases.join(sharing, "trigger"))
+    shared = repeats.phrase_texts(docs, sharing.where(f"sharing <= {crowded}"), cut)
     partly = repeats.by_shard(shared, lambda table: repeated_suffixes(table, length), SHARD_BYTES, HITS)
     # The many phrases round a very common trigger: the same comparison, as a shuffle of suffixes.
-    crowd = repeats.phrase_texts(docs, phrases.where(f"sharing > {crowded}"), cut)
+    crowd = repeats.phrase_texts(docs, sharing.where(f"sharing > {crowded}"), cut)
     suffixes = crowd.dropDuplicates(["trigger", "phrase"]).mapInArrow(
         lambda batches: (suffix_rows(batch, length) for batch in batches), f"{HITS}, suffix bigint"
     )
     common = suffixes.groupBy("suffix").count().where("count > 1").select("suffix")
-    hits = whole.unionByName(partly).unionByName(suffixes.join(common, "suffix").drop("suffix"))
+    hits = saved(whole.unionByName(partly).unionByName(suffixes.join(common, "suffix").drop("suffix")))
+    forget(found, phrases, sharing)
     return cut_out(repeats.with_hits(docs, hits), length)
 
 

@@ -16,11 +16,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gramfit.llm import spans
-from gramfit.llm.tables import key_filter, may_hold, saved
+from gramfit.llm.tables import key_filter, may_hold, passing, saved
 
 
 #: The columns that name a text.
@@ -72,7 +72,12 @@ def occurrences(docs: DataFrame, cut: Cut, only=None) -> DataFrame:
 
 def texts(docs: DataFrame) -> DataFrame:
     """doc_id, text_key and text of every row."""
-    return docs.select("doc_id", F.hash("text").alias("text_key"), "text")
+    return docs.select("doc_id", text_key().alias("text_key"), "text")
+
+
+def text_key() -> Column:
+    """Tells texts apart that share a doc_id. Small, as every occurrence of a phrase carries it."""
+    return F.pmod(F.hash("text"), F.lit(1 << 16))
 
 
 def repeated_occurrences(docs: DataFrame, cut: Cut) -> DataFrame:
@@ -82,16 +87,10 @@ def repeated_occurrences(docs: DataFrame, cut: Cut) -> DataFrame:
 
 
 def dictionary(found: DataFrame) -> DataFrame:
-    """Each distinct phrase once: how often it occurs, how many different phrases share its trigger,
-    and where it occurs first (the smallest doc_id)."""
-    phrases = found.groupBy("trigger", "phrase").agg(
-        F.count("*").alias("times"), F.min(F.struct(*TEXT, "first", "n")).alias("at")
-    )
-    phrases = saved(phrases)
-    sharing = phrases.groupBy("trigger").agg(F.count("*").alias("sharing"), F.sum("times").alias("total"))
-    return phrases.join(sharing.where("total > 1"), "trigger").select(
-        "trigger", "phrase", "times", "sharing", "at.*"
-    )
+    """Each distinct phrase once, as a written table: how often it occurs, and where first (the
+    smallest doc_id)."""
+    at = F.min(F.struct(*TEXT, "first", "n")).alias("at")
+    return saved(found.groupBy("trigger", "phrase").agg(F.count("*").alias("times"), at).select("trigger", "phrase", "times", "at.*"))
 
 
 def phrase_texts(docs: DataFrame, phrases: DataFrame, cut: Cut) -> DataFrame:
@@ -110,9 +109,9 @@ def phrase_texts(docs: DataFrame, phrases: DataFrame, cut: Cut) -> DataFrame:
             names = [batch.column(name).take(pa.array(owner)) for name in TEXT]
             yield pa.RecordBatch.from_arrays([*names, *values.values(), covers], [*TEXT, *values, "covers"])
 
+    owners = passing(texts(docs), "doc_id", key_filter(phrases, "doc_id"))
     return (
-        texts(docs)
-        .join(wanted, [*TEXT])
+        owners.join(wanted, [*TEXT])
         .mapInArrow(
             task,
             "doc_id bigint, text_key int, first int, n int, times bigint, trigger bigint, phrase bigint, covers binary",
@@ -136,9 +135,15 @@ def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
 
 
 def with_hits(docs: DataFrame, hits: DataFrame) -> DataFrame:
-    """Attach to each document the list `hits` of its repeated windows: first start, last start + 1."""
+    """Attach to each document the list `hits` of its repeated windows: first start, last start + 1.
+
+    Only texts that may have one are shuffled.
+    """
     lists = hits.groupBy(*TEXT).agg(F.collect_list(F.struct("start", "end")).alias("hits"))
-    return docs.withColumn("text_key", F.hash("text")).join(lists, [*TEXT], "left")
+    docs = docs.withColumn("text_key", text_key())
+    held = key_filter(hits, "doc_id")
+    without = passing(docs, "doc_id", held, inside=False).withColumn("hits", F.lit(None).cast(lists.schema["hits"].dataType))
+    return passing(docs, "doc_id", held).join(lists, [*TEXT], "left").unionByName(without)
 
 
 def stretches(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pa.Array:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from gramfit.llm import repeats, spans
 from gramfit.llm.fm_index import FMIndex
-from gramfit.llm.tables import saved, with_arrays, with_fields
+from gramfit.llm.tables import forget, saved, with_arrays, with_fields
 
 #: Bytes of phrases that are indexed together in memory.
 SHARD_BYTES = 8_000_000
@@ -38,19 +38,18 @@ def remove_earlier_passages(docs: DataFrame, length: int = 13, crowded: int = CR
     """
     cut = repeats.Cut(window=length, gram=max(1, min(5, length - 1)), separators=separators)
     found = repeats.repeated_occurrences(docs, cut)
-    phrases = saved(repeats.dictionary(found))
-    texts = repeats.phrase_texts(docs, phrases.where(f"sharing <= {crowded}"), cut)
+    phrases = repeats.dictionary(found)
+    crowds = saved(phrases.groupBy("trigger").count().where(f"count > {crowded}").select("trigger"))
+    texts = repeats.phrase_texts(docs, phrases.join(crowds, "trigger", "left_anti"), cut)
     earliest = repeats.by_shard(texts, lambda table: search(table, length, separators), SHARD_BYTES, EARLIEST)
-    windows = repeats.phrase_texts(docs, phrases.where(f"sharing > {crowded}"), cut).mapInArrow(
+    windows = repeats.phrase_texts(docs, phrases.join(crowds, "trigger"), cut).mapInArrow(
         lambda batches: (window_rows(batch, length, separators) for batch in batches), f"{EARLIEST}, window bigint"
     )
     least = windows.groupBy("window").agg(F.min("earliest").alias("earliest"))
     earliest = earliest.unionByName(windows.drop("earliest").join(least, "window").drop("window"))
-    hits = (
-        found.join(earliest, ["trigger", "phrase"])
-        .where("earliest < doc_id")
-        .select(*repeats.TEXT, (F.col("first") + F.col("start")).alias("start"), (F.col("first") + F.col("end")).alias("end"))
-    )
+    start, end = ((F.col("first") + F.col(name)).alias(name) for name in ("start", "end"))
+    hits = saved(found.join(earliest, ["trigger", "phrase"]).where("earliest < doc_id").select(*repeats.TEXT, start, end))
+    forget(found, phrases, crowds)
     return cut_out(repeats.with_hits(docs, hits), length, separators)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterable, Iterator
 from functools import cache
 
 import numpy as np
@@ -43,7 +44,17 @@ def saved(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{shared_folder(spark)}/{uuid.uuid4()}"
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    table.saved_at = path
+    return table
+
+
+def forget(*tables: DataFrame) -> None:
+    """Delete tables that `saved` returned, once nothing is going to read them any more."""
+    for table in tables:
+        spark = table.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path(table.saved_at)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def key_filter(keys: DataFrame, key: str) -> Broadcast:
@@ -71,6 +82,17 @@ def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
 
 
+def passing(rows: DataFrame, key: str, held: Broadcast, inside: bool = True) -> DataFrame:
+    """The rows whose key may be in the filter, or else those whose key can't be."""
+
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(key).fill_null(0).to_numpy()
+            yield batch.filter(pa.array(may_hold(held.value, keys) == inside))
+
+    return rows.mapInArrow(task, rows.schema)
+
+
 def with_fields(schema: T.StructType, **fields: str) -> T.StructType:
     """`schema` with the named columns added; a column that has such a name already is replaced."""
     taken = {name.lower() for name in fields}
