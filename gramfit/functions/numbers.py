@@ -24,9 +24,9 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_decimal(c: Column | str) -> Column:
-    """DOUBLE value of a decimal text, NULL when the text is missing or not a decimal."""
+    """DOUBLE value of a decimal text, NULL when the text is missing, not a decimal or out of range."""
     c = _col(c)
-    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
+    return F.when(c.rlike(DECIMAL_PATTERN) & (F.abs(c.try_cast("double")) < F.lit(_INF)), c.try_cast("double"))
 
 
 def parse_integer(c: Column | str) -> Column:

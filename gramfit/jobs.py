@@ -18,6 +18,7 @@ from gramfit.plans import cell_fits, cells, dense, housing, keyed, sheets
 from gramfit.plans.wide_fits import fit_wide, solved
 from gramfit.sources.generated import random_cells, random_rows
 from gramfit.sources.tables import read_table
+from gramfit.sources.written import saved
 
 RANDOM_SEED = 42
 GROUP_BLOCK_ROWS = 128
@@ -34,8 +35,8 @@ def _matrices(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- cell loading ---------------------------------------------------------
 
 def cells_ingest_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean entry table: matrix_id, i, j, v (distinct good deliveries summed)."""
-    return _clean(spark, data_dir)
+    """Write the clean entry table: matrix_id, i, j, v (distinct good deliveries summed)."""
+    return saved(_clean(spark, data_dir))
 
 
 def cells_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,8 +102,8 @@ def partial_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def matrix_multiply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each left operand times its right operand."""
-    return cell_fits.operand_multiply(_clean(spark, data_dir), _matrices(spark, data_dir))
+    """Write the product of each left operand with its right operand."""
+    return saved(cell_fits.operand_multiply(_clean(spark, data_dir), _matrices(spark, data_dir)))
 
 
 def row_gram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,8 +177,8 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def housing_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed survey rows: good first-loaded lines as 13 features and a label."""
-    return housing.parse_lines(_lines(spark, data_dir))
+    """Write the typed survey rows: good first-loaded lines as 13 features and a label."""
+    return saved(housing.parse_lines(_lines(spark, data_dir)))
 
 
 def housing_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,7 +192,7 @@ def scan_whitespace_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_literal_delimiter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every survey line read as CSV split on exactly two spaces (13 string columns)."""
+    """Every survey line split on exactly two spaces."""
     return housing.scan_literal_delimiter(_lines(spark, data_dir))
 
 
@@ -287,7 +288,7 @@ def _datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current label per row id."""
-    return keyed.label_current(_labels(spark, data_dir))
+    return saved(keyed.label_current(_labels(spark, data_dir)))
 
 
 def orphan_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,6 +331,16 @@ def ols_joined(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.ols_joined(_features(spark, data_dir), _labels(spark, data_dir), _datasets(spark, data_dir), "inv")
 
 
+def dataset_fit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dataset, what became of its rows and whether the inverse fit ran."""
+    return keyed.dataset_fit_report(_features(spark, data_dir), _labels(spark, data_dir), _datasets(spark, data_dir))
+
+
+def feature_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature rows that no fit can use, with the reason and the features at fault."""
+    return keyed.unusable_features(_features(spark, data_dir), _datasets(spark, data_dir))
+
+
 def ols_joined_pinv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minimum-norm fit per dataset of the current label on its features."""
     return keyed.ols_joined(_features(spark, data_dir), _labels(spark, data_dir), _datasets(spark, data_dir), "pinv")

@@ -27,13 +27,12 @@ from pyspark import cloudpickle
 from pyspark.sql import types as T
 
 DEFAULT_RTOL = 1e-12
-# Largest model width solved; the n x n step needs O(n²) memory in one task.
-MAX_FEATURES = 4096
 
 STATUS_OK = "ok"
 STATUS_SINGULAR = "singular"
 STATUS_NOT_FINITE = "not_finite"
-STATUS_TOO_WIDE = "too_wide"
+# The model declares more features than its table has columns.
+STATUS_NO_COLUMN = "no_column"
 
 # The grouped functions below run in Python workers; shipping this module by
 # value means workers need only NumPy and pandas, not this package installed.
@@ -117,28 +116,25 @@ def _solve_group_factory(keys: Sequence[str], method: str, rtol: float):
                 top[top["c"] < n].assign(kind="g"),
                 top[(top["c"] >= n) & (top["c"] < n + t)].assign(kind="b", c=lambda d: d["c"] - n),
             ])
-        if n > MAX_FEATURES:
-            rows.append((None, None, None, 0, STATUS_TOO_WIDE))
+        g = np.zeros((n, n))
+        b = np.zeros((n, t))
+        gram = pdf[(pdf["kind"] == "g") & (pdf["r"] < n) & (pdf["c"] < n)]
+        ra = gram["r"].to_numpy(dtype=np.int64)
+        ca = gram["c"].to_numpy(dtype=np.int64)
+        va = gram["val"].to_numpy(dtype=np.float64)
+        g[ra, ca] = va
+        g[ca, ra] = va
+        rhs = pdf[(pdf["kind"] == "b") & (pdf["r"] < n) & (pdf["c"] < t)]
+        b[rhs["r"].to_numpy(dtype=np.int64), rhs["c"].to_numpy(dtype=np.int64)] = rhs[
+            "val"
+        ].to_numpy(dtype=np.float64)
+        theta, rank, status = solve_dense(g, b, method, rtol)
+        if theta is None:
+            rows.append((None, None, None, rank, status))
         else:
-            g = np.zeros((n, n))
-            b = np.zeros((n, t))
-            gram = pdf[(pdf["kind"] == "g") & (pdf["r"] < n) & (pdf["c"] < n)]
-            ra = gram["r"].to_numpy(dtype=np.int64)
-            ca = gram["c"].to_numpy(dtype=np.int64)
-            va = gram["val"].to_numpy(dtype=np.float64)
-            g[ra, ca] = va
-            g[ca, ra] = va
-            rhs = pdf[(pdf["kind"] == "b") & (pdf["r"] < n) & (pdf["c"] < t)]
-            b[rhs["r"].to_numpy(dtype=np.int64), rhs["c"].to_numpy(dtype=np.int64)] = rhs[
-                "val"
-            ].to_numpy(dtype=np.float64)
-            theta, rank, status = solve_dense(g, b, method, rtol)
-            if theta is None:
-                rows.append((None, None, None, rank, status))
-            else:
-                for j in range(n):
-                    for k in range(t):
-                        rows.append((j, k, float(theta[j, k]), rank, status))
+            for j in range(n):
+                for k in range(t):
+                    rows.append((j, k, float(theta[j, k]), rank, status))
         out = pd.DataFrame(rows, columns=["j", "target", "theta", "rank", "status"])
         for k in reversed(list(keys)):
             out.insert(0, k, [key_vals[k]] * len(out))
@@ -238,7 +234,7 @@ def _solve_packed_factory(keys: Sequence[str], n_features: int, method: str, rto
                 n = int(row["n"])
                 key_vals = [row[k] for k in keys]
                 if n > n_features:
-                    rows.append((*key_vals, None, None, None, 0, STATUS_TOO_WIDE))
+                    rows.append((*key_vals, None, None, None, 0, STATUS_NO_COLUMN))
                     continue
                 g = np.zeros((n, n))
                 for a, b in upper:

@@ -10,12 +10,13 @@ line_no) the earliest-loaded row is used.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gramfit.functions import DECIMAL_PATTERN, INTEGER_PATTERN, parse_decimal, parse_integer, whitespace_tokens
+from gramfit.functions import parse_decimal, parse_integer, whitespace_tokens
 
 N_FIELDS = 14
 INTEGER_FIELDS = (4, 9)
@@ -31,7 +32,7 @@ REASON_BLANK = "blank"
 REASON_TOKEN_COUNT = "token_count"
 REASON_BAD_VALUE = "bad_value"
 
-# The reference layout read with a literal two-space delimiter has 13 columns.
+# Columns that a line has when it is split on exactly two spaces and fields 11 and 12 are fused.
 LITERAL_WIDTH = 13
 LITERAL_DELIMITER = "  "
 
@@ -68,8 +69,8 @@ def token(k: int) -> Column:
 
 
 def field_is_valid(k: int) -> Column:
-    pattern = INTEGER_PATTERN if k in INTEGER_FIELDS else DECIMAL_PATTERN
-    return F.coalesce(token(k).rlike(pattern), F.lit(False))
+    """Whether the field has a value of its type; numbers out of range have none."""
+    return field_value(k).isNotNull()
 
 
 def field_value(k: int) -> Column:
@@ -142,25 +143,23 @@ def text_fit_rows(lines: DataFrame) -> DataFrame:
     t = tokenised_first_loads(lines)
     ok = (F.size("tokens") == N_FIELDS)
     for k in (1, 2, 3, N_FIELDS):
-        ok = ok & F.coalesce(token(k).rlike(DECIMAL_PATTERN), F.lit(False))
+        ok = ok & parse_decimal(token(k)).isNotNull()
     return t.where(ok).select(
         "line_id", *[parse_decimal(token(k)).alias(f"feature{k}") for k in (1, 2, 3)],
         parse_decimal(token(N_FIELDS)).alias("label"),
     )
 
 
-def literal_scan_schema(width: int = LITERAL_WIDTH) -> str:
-    return ", ".join(f"_c{k} STRING" for k in range(width))
-
-
 def scan_literal_delimiter(lines: DataFrame, width: int = LITERAL_WIDTH, sep: str = LITERAL_DELIMITER) -> DataFrame:
-    """Every line parsed as CSV split on exactly ``sep``, as ``width`` string columns.
+    """Every line split on exactly ``sep``: ``width`` string columns, and all further fields in ``more``.
 
-    This is the literal reading, which shifts fields on lines where two values
-    are one space apart; :func:`scan_whitespace_tokens` is the robust one.
+    Empty fields are NULL. This is the literal reading, which shifts fields on lines where two values
+    are one space apart or more than two; :func:`scan_whitespace_tokens` is the robust one.
     """
-    parsed = F.from_csv(F.col("line"), literal_scan_schema(width), {"sep": sep})
-    return lines.select("line_id", parsed.alias("_r")).select("line_id", "_r.*")
+    fields = F.transform(F.split("line", re.escape(sep)), lambda field: F.nullif(field, F.lit("")))
+    split = lines.select("line_id", fields.alias("fields"))
+    more = F.slice("fields", width + 1, F.greatest(F.size("fields") - width, F.lit(0)))
+    return split.select("line_id", *[F.get("fields", k).alias(f"_c{k}") for k in range(width)], more.alias("more"))
 
 
 def split_packed_column(scanned: DataFrame, column: str = "_c10", into: str = "_c10_2") -> DataFrame:

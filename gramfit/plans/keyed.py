@@ -8,20 +8,24 @@ of a row is its latest non-NULL delivery.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gramfit.functions import is_finite
 from gramfit.operators.matrix import symmetric_from_upper
-from gramfit.operators.joins import join_bounded
 from gramfit.operators.moments import moment_columns, moments_to_long
 from gramfit.plans.wide_fits import fit_wide, solved
 
-MAX_FEATURES = 8
-FEATURES = [f"x{k}" for k in range(1, MAX_FEATURES + 1)]
 LABEL_COLUMNS = ["row_id", "y", "labeled_at", "source"]
 
 
+def feature_columns(rows: DataFrame) -> list[str]:
+    """The feature columns x1, x2, ... that a table has, in the order of their numbers."""
+    return sorted((c for c in rows.columns if re.fullmatch("x[0-9]+", c)), key=lambda c: int(c[1:]))
+
+
 def label_current(labels: DataFrame) -> DataFrame:
     """One current label per row_id: latest labeled_at, ties to the larger y.
 
@@ -54,10 +58,10 @@ def with_width(features: DataFrame, datasets: DataFrame) -> DataFrame:
     )
 
 
-def used_features_complete(n_col: str = "n", finite: bool = True):
+def used_features_complete(features: list[str], n_col: str = "n", finite: bool = True) -> Column:
     """Condition: x1..xn all present and not NaN (and not infinite when ``finite``)."""
     cond = F.lit(True)
-    for k, c in enumerate(FEATURES, start=1):
+    for k, c in enumerate(features, start=1):
         ok = is_finite(c) if finite else (F.col(c).isNotNull() & ~F.isnan(c))
         cond = cond & ((F.col(n_col) < k) | ok)
     return cond
@@ -65,7 +69,8 @@ def used_features_complete(n_col: str = "n", finite: bool = True):
 
 def drop_incomplete(features: DataFrame, datasets: DataFrame) -> DataFrame:
     """Rows whose used features are all present and not NaN (infinite values kept)."""
-    return with_width(features, datasets).where(used_features_complete(finite=False)).select(
+    complete = used_features_complete(feature_columns(features), finite=False)
+    return with_width(features, datasets).where(complete).select(
         "row_id", "dataset_id"
     )
 
@@ -74,7 +79,8 @@ def feature_quality_report(features: DataFrame, datasets: DataFrame) -> DataFram
     """Per dataset and used feature: rows, NULLs, NaNs, infinities and the finite range."""
     rows = with_width(features, datasets)
     aggs = [F.count(F.lit(1)).alias("row_count"), F.max("n").alias("n")]
-    for c in FEATURES:
+    names = feature_columns(features)
+    for c in names:
         finite = is_finite(c)
         aggs += [
             F.sum(F.when(F.col(c).isNull(), 1).otherwise(0)).alias(f"{c}__nulls"),
@@ -90,7 +96,7 @@ def feature_quality_report(features: DataFrame, datasets: DataFrame) -> DataFram
                  F.col(f"{c}__nans").cast("long").alias("nans"),
                  F.col(f"{c}__inf").cast("long").alias("infinite"),
                  F.col(f"{c}__min").alias("min_value"), F.col(f"{c}__max").alias("max_value"))
-        for k, c in enumerate(FEATURES, start=1)
+        for k, c in enumerate(names, start=1)
     ])
     return packed.select("dataset_id", "row_count", "n", F.inline(items)).where(F.col("k") <= F.col("n")).select(
         "dataset_id", "feature", "row_count", "nulls", "nans", "infinite", "min_value", "max_value"
@@ -99,23 +105,23 @@ def feature_quality_report(features: DataFrame, datasets: DataFrame) -> DataFram
 
 def join_features_labels(features: DataFrame, current: DataFrame) -> DataFrame:
     """Feature rows with their current label (inner join on row_id), values as read."""
-    return features.select("row_id", "dataset_id", *FEATURES).join(
+    return features.select("row_id", "dataset_id", *feature_columns(features)).join(
         current.select("row_id", "y"), "row_id", "inner"
     )
 
 
 def usable_rows(rows: DataFrame, datasets: DataFrame) -> DataFrame:
     """Rows of catalogued datasets whose used features are all present and finite, with ``n``."""
-    return with_width(rows, datasets).where(used_features_complete(finite=True))
+    return with_width(rows, datasets).where(used_features_complete(feature_columns(rows)))
 
 
 def gram_wide_long(features: DataFrame, datasets: DataFrame) -> DataFrame:
     """Upper triangle of XᵀX per dataset over usable rows: dataset_id, a, b (1-based), g."""
     rows = usable_rows(features, datasets)
     packed = rows.groupBy("dataset_id").agg(
-        *moment_columns(FEATURES, None, F.col("n")), F.max("n").alias("_w"), F.count(F.lit(1)).alias("_rows")
+        *moment_columns(feature_columns(features), None, F.col("n")), F.max("n").alias("_w"), F.count(F.lit(1)).alias("_rows")
     ).where(F.col("_rows") > 0)
-    gram, _ = moments_to_long(packed, MAX_FEATURES, ["dataset_id"], "_w", with_rhs=False)
+    gram, _ = moments_to_long(packed, len(feature_columns(features)), ["dataset_id"], "_w", with_rhs=False)
     return gram.select(
         "dataset_id", (F.col("a") + 1).cast("int").alias("a"), (F.col("b") + 1).cast("int").alias("b"), "g"
     )
@@ -135,12 +141,12 @@ def fit_rows(features: DataFrame, labels: DataFrame, datasets: DataFrame) -> Dat
 def xty_joined(features: DataFrame, labels: DataFrame, datasets: DataFrame) -> DataFrame:
     """Xᵀy per dataset over the fit rows: dataset_id, a (1-based), b."""
     rows = fit_rows(features, labels, datasets)
-    y = F.col("y")
+    y, names = F.col("y"), feature_columns(features)
     packed = rows.groupBy("dataset_id").agg(
-        *[F.sum(F.when(F.col("n") >= k, F.col(c) * y)).alias(f"b_{k}") for k, c in enumerate(FEATURES, 1)],
+        *[F.sum(F.when(F.col("n") >= k, F.col(c) * y)).alias(f"b_{k}") for k, c in enumerate(names, 1)],
         F.max("n").alias("_w"),
     )
-    items = F.array(*[F.struct(F.lit(k).alias("a"), F.col(f"b_{k}").alias("b")) for k in range(1, MAX_FEATURES + 1)])
+    items = F.array(*[F.struct(F.lit(k).alias("a"), F.col(f"b_{k}").alias("b")) for k in range(1, len(names) + 1)])
     return packed.select("dataset_id", "_w", F.inline(items)).where(F.col("a") <= F.col("_w")).select(
         "dataset_id", F.col("a").cast("int").alias("a"), "b"
     )
@@ -149,7 +155,7 @@ def xty_joined(features: DataFrame, labels: DataFrame, datasets: DataFrame) -> D
 def fit_datasets(features: DataFrame, labels: DataFrame, datasets: DataFrame, method: str) -> DataFrame:
     """Per dataset least squares of the current label on x1..xn; keeps rank and status."""
     rows = fit_rows(features, labels, datasets)
-    return fit_wide(rows, FEATURES, "y", ["dataset_id"], width="n", method=method)
+    return fit_wide(rows, feature_columns(rows), "y", ["dataset_id"], width="n", method=method)
 
 
 def ols_joined(features: DataFrame, labels: DataFrame, datasets: DataFrame, method: str = "inv") -> DataFrame:
@@ -161,13 +167,14 @@ def ols_residuals(features: DataFrame, labels: DataFrame, datasets: DataFrame) -
     """Fitted value and residual of every fit row under the per-dataset minimum-norm θ."""
     rows = fit_rows(features, labels, datasets)
     theta = solved(fit_datasets(features, labels, datasets, "pinv"), ["dataset_id"])
-    # One row per dataset with its coefficients as columns t1..t8 (missing = 0).
+    names = feature_columns(features)
+    # One row per dataset with its coefficients as columns t1, t2, ... (missing = 0).
     wide_theta = theta.groupBy("dataset_id").agg(
-        *[F.sum(F.when(F.col("j") == k - 1, F.col("theta"))).alias(f"t{k}") for k in range(1, MAX_FEATURES + 1)]
+        *[F.sum(F.when(F.col("j") == k - 1, F.col("theta"))).alias(f"t{k}") for k in range(1, len(names) + 1)]
     )
-    joined = join_bounded(rows, wide_theta, ["dataset_id"], datasets.select("dataset_id").distinct())
+    joined = rows.join(wide_theta, "dataset_id")
     fitted = F.lit(0.0)
-    for k, c in enumerate(FEATURES, start=1):
+    for k, c in enumerate(names, start=1):
         fitted = fitted + F.when(F.col("n") >= k, F.col(c) * F.coalesce(F.col(f"t{k}"), F.lit(0.0))).otherwise(0.0)
     return joined.select("row_id", "dataset_id", "y", fitted.alias("fitted")).withColumn(
         "residual", F.col("y") - F.col("fitted")
@@ -190,7 +197,7 @@ def sql_over_view(spark: SparkSession, features: DataFrame, view: str = "feature
 def table_from_rows(features: DataFrame, datasets: DataFrame) -> DataFrame:
     """Rows of two-feature datasets under the declared schema id, x1, x2 NOT NULL.
 
-    Rows with a NULL x1 or x2 break the schema and are left out; the filter
+    Rows with a NULL x1 or x2 break the schema; :func:`unusable_features` sets them aside. The filter
     makes Spark derive the non-nullable columns. NaN and infinity are kept.
     """
     two = datasets.where(F.col("n_features") == 2).select("dataset_id")
@@ -202,12 +209,67 @@ def table_from_rows(features: DataFrame, datasets: DataFrame) -> DataFrame:
     )
 
 
-def schema_violations(features: DataFrame, datasets: DataFrame) -> DataFrame:
-    """Rows of two-feature datasets that break the declared schema (NULL x1 or x2)."""
-    two = datasets.where(F.col("n_features") == 2).select("dataset_id")
-    return features.join(two, "dataset_id", "left_semi").where(
-        F.col("x1").isNull() | F.col("x2").isNull()
-    ).select("row_id", "dataset_id", "x1", "x2")
+def unusable_features(features: DataFrame, datasets: DataFrame) -> DataFrame:
+    """Feature rows that no fit can use, with the reason and the features at fault.
+
+    Rows of unknown datasets come first, then those with a NULL feature, which also break a declared
+    schema without NULLs, then those with NaN or an infinity. Only the features that the row's
+    dataset uses count.
+    """
+    names = feature_columns(features)
+    widths = datasets.select("dataset_id", F.col("n_features").alias("n"))
+    used = F.slice(F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).alias("value")) for c in names]), 1, F.coalesce("n", F.lit(0)))
+    return (
+        features.join(widths, "dataset_id", "left")
+        .withColumn("bad", F.filter(used, lambda f: ~is_finite(f["value"])))
+        .where(F.col("n").isNull() | (F.size("bad") > 0))
+        .select(
+            "row_id",
+            "dataset_id",
+            F.when(F.col("n").isNull(), "unknown_dataset")
+            .when(F.exists("bad", lambda f: f["value"].isNull()), "null_feature")
+            .otherwise("not_finite")
+            .alias("reason"),
+            F.transform("bad", lambda f: f["name"]).alias("features"),
+        )
+    )
+
+
+def dataset_fit_report(features: DataFrame, labels: DataFrame, datasets: DataFrame) -> DataFrame:
+    """Per catalogued dataset, what became of its rows and whether the inverse fit ran.
+
+    Every row is unlabeled, unusable or fitted. A dataset without fit rows or with dependent
+    features has no coefficients in :func:`ols_joined`; here it has a row that says why.
+    """
+    current = label_current(labels).select("row_id", "y")
+    usable = used_features_complete(feature_columns(features)) & is_finite("y")
+    counted = (
+        with_width(features, datasets)
+        .join(current, "row_id", "left")
+        .groupBy("dataset_id")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(F.col("y").isNull()).alias("unlabeled"),
+            F.count_if(usable).alias("fit_rows"),
+        )
+    )
+    ranks = fit_datasets(features, labels, datasets, "pinv").groupBy("dataset_id").agg(F.max("rank").alias("rank"))
+    n = {name: F.coalesce(name, F.lit(0)) for name in ("row_count", "unlabeled", "fit_rows", "rank")}
+    return (
+        datasets.select("dataset_id", F.col("n_features").cast("int").alias("n_features"))
+        .join(counted, "dataset_id", "left")
+        .join(ranks, "dataset_id", "left")
+        .select(
+            "dataset_id",
+            "n_features",
+            n["row_count"].alias("row_count"),
+            n["unlabeled"].alias("unlabeled"),
+            (n["row_count"] - n["unlabeled"] - n["fit_rows"]).alias("unusable"),
+            n["fit_rows"].alias("fit_rows"),
+            n["rank"].cast("int").alias("rank"),
+            F.when(n["fit_rows"] == 0, "no_rows").when(n["rank"] < F.col("n_features"), "singular").otherwise("fitted").alias("status"),
+        )
+    )
 
 
 def literal_keyed_fit(features: DataFrame, labels: DataFrame, datasets: DataFrame) -> DataFrame:

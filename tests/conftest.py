@@ -1,19 +1,13 @@
-"""Shared fixtures: one local Spark session, the test-data folders and DuckDB views."""
+"""Shared fixtures: one local Spark session and the test-data folders."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = (
-    "matrix_cells", "matrices", "housing_lines", "feature_rows", "label_rows",
-    "datasets", "dense_rows", "triple_uploads",
-)
-
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -48,16 +42,6 @@ def odd_dir() -> str:
     return os.path.join(data_root(), "odd")
 
 
-def duck_for(data_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = os.path.join(data_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
 @pytest.fixture
 def tmp_out():
     return tempfile.mkdtemp(prefix="gramfit-test-")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck_for
+from duck_tables import duck_for
 from gramfit import jobs
 from gramfit.plans.reference_sql import BY_JOB
 from rows import assert_same_rows

@@ -9,7 +9,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from conftest import duck_for
+from duck_tables import duck_for
 from gramfit import jobs
 from gramfit.plans import reference_sql as sql
 

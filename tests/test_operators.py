@@ -171,21 +171,3 @@ def test_wide_fit_scans_once(spark, tmp_out):
     theta = [r["theta"] for r in fits.orderBy("j").collect()]
     want = np.linalg.lstsq(pdf[:, :3], pdf[:, 3], rcond=None)[0]
     np.testing.assert_allclose(theta, want, rtol=1e-9)
-
-
-def test_join_bounded_broadcasts_only_within_the_bound(spark):
-    from gramfit.operators.joins import join_bounded
-
-    big = spark.range(1000).selectExpr("id % 7 AS k", "id AS v")
-    small = spark.range(7).selectExpr("id AS k", "id * 10 AS w")
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        within = join_bounded(big, small, ["k"], small, max_rows=10)
-        beyond = join_bounded(big, small, ["k"], small, max_rows=3)
-        assert "BroadcastHashJoin" in _plan(within)
-        assert "BroadcastHashJoin" not in _plan(beyond)
-        assert sorted(within.collect()) == sorted(beyond.collect())
-        assert within.count() == 1000
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
