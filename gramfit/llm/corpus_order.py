@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gramfit.llm import repeats, spans
-from gramfit.llm.tables import forget, saved, with_arrays, with_fields
+from gramfit.llm.tables import with_arrays, with_fields
+from gramfit.sources.written import forget, saved
 
 #: Bytes of dictionary text whose suffixes are sorted together in memory.
 SHARD_BYTES = 2_000_000

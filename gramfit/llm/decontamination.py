@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gramfit.llm import repeats, spans
-from gramfit.llm.tables import key_filter, may_hold, saved
+from gramfit.llm.tables import key_filter, may_hold
+from gramfit.sources.written import saved
 
 #: ASCII that is neither letter nor digit separates words; so do capitals, once they are lower case.
 SEPARATORS = bytes([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])

@@ -11,7 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gramfit.llm.tables import saved
+from gramfit.sources.written import saved
+
 
 BLANK = r"[\x20\x09-\x0D]+"
 #: Words in the windows whose repetition counts.
@@ -90,9 +91,9 @@ def judged(docs: DataFrame) -> DataFrame:
     base_failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     measures = saved(measured(docs).drop("text", "kept").withColumn("base_failed", base_failed))
     shares = {
-        "word_length": F.col("word_chars") / F.col("n_words"),
-        "symbols": F.col("n_symbols") / F.col("n_words"),
-        "dup_lines": F.col("n_dup_lines") / F.col("n_words"),
+        "word_length": F.try_divide("word_chars", "n_words"),
+        "symbols": F.try_divide("n_symbols", "n_words"),
+        "dup_lines": F.try_divide("n_dup_lines", "n_words"),
     }
     sketches = (
         measures.where("not base_failed")

@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gramfit.llm import spans
-from gramfit.llm.tables import key_filter, may_hold, passing, saved
+from gramfit.llm.tables import key_filter, may_hold, passing
+from gramfit.sources.written import saved
 
 
 #: The columns that name a text.

@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from gramfit.llm import repeats, spans
 from gramfit.llm.fm_index import FMIndex
-from gramfit.llm.tables import forget, saved, with_arrays, with_fields
+from gramfit.llm.tables import with_arrays, with_fields
+from gramfit.sources.written import forget, saved
 
 #: Bytes of phrases that are indexed together in memory.
-SHARD_BYTES = 8_000_000
+SHARD_BYTES = 3_000_000
 #: Triggers shared by more distinct phrases than this are compared window by window in a shuffle.
 CROWDED = 50_000
 
@@ -39,17 +40,22 @@ def remove_earlier_passages(docs: DataFrame, length: int = 13, crowded: int = CR
     cut = repeats.Cut(window=length, gram=max(1, min(5, length - 1)), separators=separators)
     found = repeats.repeated_occurrences(docs, cut)
     phrases = repeats.dictionary(found)
-    crowds = saved(phrases.groupBy("trigger").count().where(f"count > {crowded}").select("trigger"))
-    texts = repeats.phrase_texts(docs, phrases.join(crowds, "trigger", "left_anti"), cut)
+    sharing = phrases.groupBy("trigger").agg(F.count("*").alias("sharing"))
+    phrases_sharing = saved(phrases.join(sharing, "trigger"))
+    # A phrase that is alone with its trigger has nothing to be searched in but itself.
+    alone = phrases_sharing.where("sharing = 1 and times > 1").select(
+        "trigger", "phrase", F.lit(0).alias("start"), F.col("n").alias("end"), F.col("doc_id").alias("earliest")
+    )
+    texts = repeats.phrase_texts(docs, phrases_sharing.where(f"sharing > 1 and sharing <= {crowded}"), cut)
     earliest = repeats.by_shard(texts, lambda table: search(table, length, separators), SHARD_BYTES, EARLIEST)
-    windows = repeats.phrase_texts(docs, phrases.join(crowds, "trigger"), cut).mapInArrow(
+    windows = repeats.phrase_texts(docs, phrases_sharing.where(f"sharing > {crowded}"), cut).mapInArrow(
         lambda batches: (window_rows(batch, length, separators) for batch in batches), f"{EARLIEST}, window bigint"
     )
     least = windows.groupBy("window").agg(F.min("earliest").alias("earliest"))
-    earliest = earliest.unionByName(windows.drop("earliest").join(least, "window").drop("window"))
+    earliest = alone.unionByName(earliest).unionByName(windows.drop("earliest").join(least, "window").drop("window"))
     start, end = ((F.col("first") + F.col(name)).alias(name) for name in ("start", "end"))
     hits = saved(found.join(earliest, ["trigger", "phrase"]).where("earliest < doc_id").select(*repeats.TEXT, start, end))
-    forget(found, phrases, crowds)
+    forget(found, phrases, phrases_sharing)
     return cut_out(repeats.with_hits(docs, hits), length, separators)
 
 

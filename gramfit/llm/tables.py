@@ -1,16 +1,13 @@
-"""Written intermediate tables, fixed-size key filters, and columns added inside Arrow tasks."""
+"""Fixed-size key filters, and columns added inside Arrow tasks."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from collections.abc import Iterable, Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,43 +17,6 @@ FILTER_BITS = 1 << 26
 BUCKET_BITS = 8 * 4096
 
 
-@cache
-def _own_folder() -> str:
-    return tempfile.mkdtemp(prefix="gramfit-")
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that driver and executors share: spark.checkpoint.dir, or one of our own locally."""
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if folder:
-        return folder
-    if not spark.sparkContext.master.startswith("local["):
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    return _own_folder()
-
-
-def saved(df: DataFrame) -> DataFrame:
-    """Write `df` as Parquet in the shared folder and read it back.
-
-    This cuts the lineage: a lost executor costs only the tasks it was running. Spark also knows
-    the size of the table that it reads back, and picks joins by it.
-    """
-    spark = df.sparkSession
-    path = f"{shared_folder(spark)}/{uuid.uuid4()}"
-    df.write.parquet(path)
-    table = spark.read.schema(df.schema).parquet(path)
-    table.saved_at = path
-    return table
-
-
-def forget(*tables: DataFrame) -> None:
-    """Delete tables that `saved` returned, once nothing is going to read them any more."""
-    for table in tables:
-        spark = table.sparkSession
-        path = spark._jvm.org.apache.hadoop.fs.Path(table.saved_at)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
-
-
 def key_filter(keys: DataFrame, key: str) -> Broadcast:
     """Broadcast a bitmap that has a set bit for every value of the BIGINT column `key`.
 

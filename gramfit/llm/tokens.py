@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gramfit.llm import spans
-from gramfit.llm.tables import saved, shared_folder
+from gramfit.sources.written import saved, shared_folder
 
 #: Words whose encoding a task remembers.
 REMEMBERED = 400_000
