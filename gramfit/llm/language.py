@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from gramfit.llm import spans
 from gramfit.llm.tables import with_arrays, with_fields
 
-#: Length of all vectors. Two random ones have a cosine of about 0.03.
-DIMENSIONS = 1024
+#: Length of all vectors. Two random ones have a cosine of about 0.04.
+DIMENSIONS = 512
 #: Letters in an n-gram. Each stretch of other characters counts as one blank.
 GRAM = 3
 #: n-grams whose vectors are held at once.
@@ -55,29 +55,36 @@ def profiles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     size = len(points) - GRAM + 1
     if size <= 0:
         return out, known
-    symbols, coded = np.unique(points, return_inverse=True)
+    symbols, coded = numbered(points, 0x110000)
     grams = np.zeros(size, np.int64)
     for i in range(GRAM):
         grams = grams * len(symbols) + coded[i : i + size]
     # An n-gram over the end of a text belongs to no text, unless only its blank does.
     inner = owner[1 : size + 1] if GRAM > 2 else owner[:size]
-    grams, which = np.unique(grams, return_inverse=True)
+    grams, which = numbered(grams, len(symbols) ** GRAM)
     base = np.array([letter_vector(int(point)) for point in symbols])
     turned = [np.roll(base, GRAM - 1 - i, axis=1) for i in range(GRAM)]
-    order = np.argsort(which, kind="stable")
     for begin in range(0, len(grams), AT_ONCE):
         some = grams[begin : begin + AT_ONCE]
         bound = np.ones((len(some), DIMENSIONS), np.int8)
         for i in range(GRAM):
             bound *= turned[i][some // len(symbols) ** (GRAM - 1 - i) % len(symbols)]
-        low, high = np.searchsorted(which, [begin, begin + len(some)], sorter=order)
-        at = order[low:high]
+        at = np.flatnonzero((which >= begin) & (which < begin + len(some)))
         cells = inner[at] * len(some) + which[at] - begin
         counts = np.bincount(cells, minlength=len(words) * len(some)).reshape(len(words), len(some))
         out += counts.astype(np.float32) @ bound.astype(np.float32)
     return out, known
 
 
+def numbered(values: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, all under `limit`, and the number of each value among them."""
+    if limit > 1 << 23:
+        return np.unique(values, return_inverse=True)
+    seen = np.zeros(limit, bool)
+    seen[values] = True
+    return np.flatnonzero(seen), (np.cumsum(seen, dtype=np.int32) - 1)[values]
+
+
 def scaled(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text that are worked on at once; a longer text is taken alone. Bounds a task's memory.
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 300_000
 #: Rows that are worked on at once, for tables of very short texts.
 SLICE_ROWS = 2_000
 #: Odd multiplier of the polynomial digests, and its inverse modulo 2**64.
