@@ -24,9 +24,9 @@ from gramfit.llm.tables import with_arrays, with_fields
 from gramfit.sources.written import forget, saved
 
 #: Bytes of dictionary text whose suffixes are sorted together in memory.
-SHARD_BYTES = 2_000_000
+SHARD_BYTES = 1_000_000
 #: Triggers shared by more distinct phrases than this are sorted by Spark instead of in one task.
-CROWDED = 50_000
+CROWDED = 10_000
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 200, crowded: int = CROWDED) -> DataFrame:

@@ -26,6 +26,8 @@ from gramfit.sources.written import saved
 
 #: The columns that name a text.
 TEXT = ("doc_id", "text_key")
+#: Phrases that are added to a shard at once.
+SHARD_STEP = 500
 
 
 @dataclass(frozen=True)
@@ -162,7 +164,7 @@ def by_shard(phrases: DataFrame, task: Callable[[pa.Table], pa.RecordBatch], siz
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
         held = 0
-        for batch in batches:
+        for batch in (whole.slice(at, SHARD_STEP) for whole in batches for at in range(0, whole.num_rows, SHARD_STEP)):
             trigger = batch.column("trigger").to_numpy()
             cut = int(np.searchsorted(trigger, trigger[-1])) if len(trigger) else 0
             if held >= size and (cut or trigger[0] != waiting[-1].column("trigger")[-1].as_py()):

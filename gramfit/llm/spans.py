@@ -19,6 +19,8 @@ SLICE_ROWS = 2_000
 #: Odd multiplier of the polynomial digests, and its inverse modulo 2**64.
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+#: Length of the tables of their powers that a Python worker keeps.
+KEPT_POWERS = 1 << 19
 #: The white space that separates words: space and the control characters from tab to return.
 SPACES = bytes([0x20, *range(0x09, 0x0E)])
 
@@ -75,9 +77,17 @@ def word_bounds(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> tup
     return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, bounds)
 
 
-@lru_cache(maxsize=4)
 def powers(base: int, size: int) -> np.ndarray:
-    """base ** 0, base ** 1, ... modulo 2**64."""
+    """base ** 0, base ** 1, ... modulo 2**64. Only a table of fixed size is kept between calls."""
+    return kept_powers(base)[:size] if size <= KEPT_POWERS else new_powers(base, size)
+
+
+@lru_cache(maxsize=2)
+def kept_powers(base: int) -> np.ndarray:
+    return new_powers(base, KEPT_POWERS)
+
+
+def new_powers(base: int, size: int) -> np.ndarray:
     out = np.full(size, base, np.uint64)
     out[0] = 1
     with np.errstate(over="ignore"):
@@ -106,7 +116,7 @@ class Digests:
     """64-bit digests of any stretch of a sequence, each in constant time after one pass."""
 
     def __init__(self, values: np.ndarray):
-        size = 1 << (len(values) + 1).bit_length()
+        size = len(values) + 1
         self.up, down = powers(int(BASE), size), powers(int(INVERSE), size)
         self.sums = np.zeros(len(values) + 1, np.uint64)
         with np.errstate(over="ignore"):
