@@ -16,24 +16,12 @@ from gramfit.operators.solve import STATUS_OK, gram_rank, solve_augmented
 from gramfit.plans.cells import (
     design_cells,
     design_target_pairs,
-    left_cells,
     left_right_pairs,
-    right_cells_by_left,
-    target_cells_by_design,
 )
 
 KEY = ["matrix_id"]
-
-
-def design_inputs(clean: DataFrame, matrices: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(X cells within each design's declared width, Y cells keyed by design, shapes)."""
-    pairs = design_target_pairs(matrices)
-    shapes = pairs.select(F.col("design_id").alias("matrix_id"), "n", "t")
-    x = design_cells(clean, matrices).join(shapes.select("matrix_id", "n"), KEY, "inner")
-    x = x.where(F.col("j") < F.col("n")).select("matrix_id", "i", "j", "v")
-    y = target_cells_by_design(clean, pairs).join(shapes.select("matrix_id", "t"), KEY, "inner")
-    y = y.where(F.col("j") < F.col("t")).select("matrix_id", "i", "j", "v")
-    return x, y, shapes
+#: Left operands are tall and narrow; their rows are multiplied in so many blocks.
+ROW_BLOCKS = 32
 
 
 def augmented_cells(clean: DataFrame, matrices: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -206,21 +194,21 @@ def design_xty_matrix(clean: DataFrame, matrices: DataFrame) -> DataFrame:
 def operand_products(clean: DataFrame, matrices: DataFrame) -> DataFrame:
     """Partial products of each left operand with its right operand."""
     left, right = left_and_right_cells(clean, matrices)
-    out = mx.partial_products(left, right, KEY)
+    out = mx.partial_products(left, right, KEY, ROW_BLOCKS)
     return out.withColumnRenamed("matrix_id", "left_id")
 
 
 def operand_multiply(clean: DataFrame, matrices: DataFrame) -> DataFrame:
     """L·R for each left operand L and its right operand R: left_id, i, j, v."""
     left, right = left_and_right_cells(clean, matrices)
-    out = mx.matrix_multiply(left, right, KEY)
+    out = mx.matrix_multiply(left, right, KEY, ROW_BLOCKS)
     return out.withColumnRenamed("matrix_id", "left_id")
 
 
 def operand_row_gram(clean: DataFrame, matrices: DataFrame) -> DataFrame:
     """X·Xᵀ of each left operand: matrix_id, r, s, v."""
     ids = matrices.where(F.col("role") == "left").select("matrix_id")
-    return mx.row_gram(clean.join(ids, "matrix_id", "left_semi"), KEY)
+    return mx.row_gram(clean.join(ids, "matrix_id", "left_semi"), KEY, ROW_BLOCKS)
 
 
 def catalog_shape(clean: DataFrame, matrices: DataFrame) -> DataFrame:

@@ -105,41 +105,7 @@ def left_right_pairs(matrices: DataFrame) -> DataFrame:
     ).where(F.col("right_id").isNotNull())
 
 
-def cells_of(clean: DataFrame, ids: DataFrame, id_col: str, as_col: str = "matrix_id") -> DataFrame:
-    """Clean cells of the matrices listed in ``ids[id_col]``, keyed by ``as_col``.
-
-    ``ids`` is a catalog projection (small); the join is planned by Spark,
-    which broadcasts it only when its statistics are under the threshold.
-    """
-    sel = ids.select(F.col(id_col).alias("_mid"), *[c for c in ids.columns if c != id_col])
-    joined = clean.join(sel, clean["matrix_id"] == sel["_mid"], "inner").drop("_mid")
-    if as_col != "matrix_id":
-        joined = joined.drop("matrix_id")
-    return joined
-
-
 def design_cells(clean: DataFrame, matrices: DataFrame) -> DataFrame:
     """Clean cells of design matrices: matrix_id, i, j, v."""
     ids = matrices_with_role(matrices, "design").select("matrix_id")
     return clean.join(ids, "matrix_id", "left_semi")
-
-
-def target_cells_by_design(clean: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Clean cells of each design's target, keyed by the design: matrix_id (design), i, j, v."""
-    tmap = pairs.select(F.col("target_id").alias("matrix_id"), F.col("design_id"))
-    return clean.join(tmap, "matrix_id", "inner").select(
-        F.col("design_id").alias("matrix_id"), "i", "j", "v"
-    )
-
-
-def right_cells_by_left(clean: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Clean cells of each left operand's right operand, keyed by the left: matrix_id (left), i, j, v."""
-    rmap = pairs.select(F.col("right_id").alias("matrix_id"), F.col("left_id"))
-    return clean.join(rmap, "matrix_id", "inner").select(
-        F.col("left_id").alias("matrix_id"), "i", "j", "v"
-    )
-
-
-def left_cells(clean: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Clean cells of left operands that have a right operand."""
-    return clean.join(pairs.select(F.col("left_id").alias("matrix_id")), "matrix_id", "left_semi")

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from gramfit.plans.housing import TYPED_COLUMNS, line_reason, typed_fields, with_tokens
-from gramfit.streaming.epochs import read_epochs, run_sink, write_epoch
+from gramfit.streaming.epochs import latest_by_key, read_epochs, run_sink, write_epoch
 
 LINE_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),
@@ -63,14 +63,19 @@ def start_housing_load(stream: DataFrame, out_dir: str, checkpoint_dir: str, ava
         classified = with_tokens(batch).withColumn("reason", line_reason()).persist()
         good = classified.where(F.col("reason").isNull()).select(
             "line_id", *KEY, *typed_fields(), "loaded_at").select(*TYPED_SCHEMA.fieldNames())
-        write_epoch(good, typed_path, epoch)
+        write_epoch(good, typed_path, epoch, _newest)
         write_epoch(classified.where(F.col("reason").isNotNull()).select(*REJECTED_SCHEMA.fieldNames()),
-                    rejected_path, epoch)
+                    rejected_path, epoch, _newest)
         classified.unpersist()
 
     return run_sink(earliest, publish, checkpoint_dir, "update", available_now)
 
 
+def _newest(rows: DataFrame) -> DataFrame:
+    """A key is published again only when an earlier copy of its line was found."""
+    return latest_by_key(rows, KEY)
+
+
 def _current(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per key, the earliest copy published so far, good or not."""
     typed = read_epochs(spark, _sub(out_dir, "typed"), TYPED_SCHEMA)

@@ -50,8 +50,8 @@ def start_label_merge(stream: DataFrame, out_dir: str, checkpoint_dir: str, avai
         .select("row_id", F.col("_cur.y").alias("y"), F.col("_cur.labeled_at").alias("labeled_at"),
                 F.col("_cur.source").alias("source"), "versions")
     )
-    return run_sink(merged, lambda df, epoch: write_epoch(df, out_dir, epoch), checkpoint_dir, "update",
-                    available_now)
+    return run_sink(merged, lambda df, epoch: write_epoch(df, out_dir, epoch, lambda r: latest_by_key(r, ["row_id"])),
+                    checkpoint_dir, "update", available_now)
 
 
 def current_labels(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -67,8 +67,8 @@ def start_dense_upsert(stream: DataFrame, out_dir: str, checkpoint_dir: str, ava
         .agg(F.max(version_order()).alias("_cur"))
         .select("matrix_id", "i", F.col("_cur.vals").alias("vals"), F.col("_cur.loaded_at").alias("loaded_at"))
     )
-    return run_sink(current, lambda df, epoch: write_epoch(df, out_dir, epoch), checkpoint_dir, "update",
-                    available_now)
+    return run_sink(current, lambda df, epoch: write_epoch(df, out_dir, epoch, lambda r: latest_by_key(r, ["matrix_id", "i"])),
+                    checkpoint_dir, "update", available_now)
 
 
 def current_dense_rows(spark: SparkSession, out_dir: str) -> DataFrame:

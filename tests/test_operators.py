@@ -81,6 +81,9 @@ def test_products_match_numpy(spark, partitions):
                                (a @ b).T, atol=1e-12)
     np.testing.assert_array_equal(dense(mx.transpose(mx.transpose(la)), (23, 6)), a)
     np.testing.assert_allclose(dense(mx.gram_entries(la), (6, 6), "a", "b", "g"), a.T @ a, atol=1e-12)
+    for blocks in (1, 4):
+        np.testing.assert_allclose(dense(mx.matrix_multiply(la, lb, row_blocks=blocks), (23, 4)), a @ b, atol=1e-12)
+        np.testing.assert_allclose(dense(mx.row_gram(la, row_blocks=blocks), (23, 23), "r", "s"), a @ a.T, atol=1e-12)
     upper = mx.gram_upper(la).collect()
     assert all(r["a"] <= r["b"] for r in upper)
 
