@@ -7,7 +7,9 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 from importlib.metadata import version
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,9 @@ from pyspark.sql import functions as F
 from gramfit.llm import spans
 from gramfit.sources.written import saved, shared_folder
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 #: Words whose encoding a task remembers.
 REMEMBERED = 400_000
 #: How a byte-level tokenizer splits a text before it merges bytes.
@@ -35,26 +40,33 @@ def packed_ids(ids: list[int]) -> bytes:
 
 def byte_level_encoder(path: str) -> Callable[[list[str]], list[bytes]]:
     """Plain byte-level BPE runs in tiktoken, with the file's own vocabulary: the ids are the same,
-    several times faster. Any other kind of file is left to tokenizers."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    from tokenizers import Tokenizer
+    several times faster. Any other kind of file is left to tokenizers, which is loaded only then:
+    beside the fast encoder it would double the memory of a task."""
+    @cache
+    def tokenizer() -> Tokenizer:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(path)
+        return Tokenizer.from_file(path)
 
     def general(texts: list[str]) -> list[bytes]:
-        return [packed_ids(x.ids) for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [packed_ids(x.ids) for x in tokenizer().encode_batch_fast(texts, add_special_tokens=False)]
 
-    kind = json.loads(tokenizer.to_str())
-    model, split, added = kind["model"], kind["pre_tokenizer"] or {}, kind["added_tokens"]
+    with open(path, encoding="utf-8") as file:
+        kind = json.load(file)
+    model, split, added = kind["model"], kind.get("pre_tokenizer") or {}, kind.get("added_tokens") or []
     plain = (
-        kind["normalizer"] is None
-        and (model["type"], split.get("type")) == ("BPE", "ByteLevel")
-        and split["use_regex"]
-        and not split["add_prefix_space"]
+        kind.get("normalizer") is None
+        and (model.get("type"), split.get("type")) == ("BPE", "ByteLevel")
+        and split.get("use_regex", True)
+        and not split.get("add_prefix_space", True)
         and not any(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
         # The order of the merges has to be that of the ids.
-        and [model["vocab"]["".join(pair)] for pair in model["merges"]] == [*range(256, 256 + len(model["merges"]))]
+        and all(
+            model["vocab"][pair.replace(" ", "") if isinstance(pair, str) else "".join(pair)] == i
+            for i, pair in enumerate(model["merges"], 256)
+        )
     )
     if not plain:
         return general
