@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from gramfit.operators import matrix as mx
 from gramfit.operators.order import with_position
 from gramfit.operators.solve import STATUS_OK, solve_augmented
-from gramfit.plans import cell_fits, cells, dense, housing, keyed, sheets
+from gramfit.plans import cell_fits, cells, dense, diagnostics, housing, keyed, sheets
 from gramfit.plans.wide_fits import fit_wide, solved
 from gramfit.sources.generated import random_cells, random_rows
 from gramfit.sources.tables import read_table
+from gramfit.sources.text import read_lines
 from gramfit.sources.written import saved
 
 RANDOM_SEED = 42
@@ -217,6 +218,12 @@ def ols_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return solved(fit_wide(rows, ["feature1", "feature2", "feature3"], "label"))
 
 
+def fit_text_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the fit of the label on feature1..feature3 over all survey text files in ``folder``."""
+    rows = housing.three_feature_rows(housing.with_tokens(read_lines(spark, folder)))
+    return saved(solved(fit_wide(rows, ["feature1", "feature2", "feature3"], "label")))
+
+
 def ols_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minimum-norm fit of the survey label on all 13 features of the typed table."""
     rows = housing.parse_lines(_lines(spark, data_dir))
@@ -416,3 +423,50 @@ def sheet_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def sheet_gram(spark: SparkSession, data_dir: str) -> DataFrame:
     """XᵀX of each sheet."""
     return sheets.sheet_gram(sheets.sheet_matrix(sheets.triples_to_entries(_uploads(spark, data_dir))))
+
+
+# ---- how far the fits can be trusted --------------------------------------------------
+
+def _keyed_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return _features(spark, data_dir), _labels(spark, data_dir), _datasets(spark, data_dir)
+
+
+def score_unlabeled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions for usable feature rows that have no label."""
+    return diagnostics.score_unlabeled_rows(*_keyed_tables(spark, data_dir))
+
+
+def coefficient_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard errors and t values of each dataset's coefficients."""
+    return diagnostics.coefficient_errors(*_keyed_tables(spark, data_dir))
+
+
+def row_leverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each row steers its dataset's fit."""
+    return diagnostics.row_leverage(*_keyed_tables(spark, data_dir))
+
+
+def cross_validated_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-sample error of each dataset's model in five folds."""
+    return diagnostics.cross_validated_fit(*_keyed_tables(spark, data_dir))
+
+
+def ols_entries_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fitted value and residual of every row and target of each design."""
+    return diagnostics.ols_entries_residuals(_clean(spark, data_dir), _matrices(spark, data_dir))
+
+
+def fit_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Goodness of fit of every model: designs, datasets and the survey table."""
+    survey = housing.parse_lines(_lines(spark, data_dir))
+    return (
+        diagnostics.cell_goodness(_clean(spark, data_dir), _matrices(spark, data_dir))
+        .unionByName(diagnostics.keyed_goodness(*_keyed_tables(spark, data_dir)))
+        .unionByName(diagnostics.wide_goodness(survey, housing.FEATURES, "label"))
+    )
+
+
+def dense_rows_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minimum-norm fit of each dense matrix against its targets."""
+    tables = ("dense_rows", "matrices", "dense_target_rows", "dense_targets")
+    return dense.dense_rows_fit(*[read_table(spark, data_dir, name) for name in tables])

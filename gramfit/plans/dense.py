@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gramfit.functions import is_finite
 from gramfit.operators import matrix as mx
+from gramfit.operators.solve import STATUS_OK, solve_augmented
 
 REASON_NULL_LIST = "null_list"
 REASON_WRONG_LENGTH = "wrong_length"
@@ -70,3 +71,32 @@ def dense_gram(current: DataFrame, matrices: DataFrame) -> DataFrame:
     """
     rows = good_rows(current, matrices)
     return mx.symmetric_from_upper(mx.array_gram_upper(rows, "vals", ["matrix_id"]), ["matrix_id"])
+
+
+def dense_rows_fit(rows: DataFrame, matrices: DataFrame, target_rows: DataFrame, targets: DataFrame) -> DataFrame:
+    """Minimum-norm fit of each dense matrix against its separately delivered targets.
+
+    Only row indices that are good on both sides count. Each such row becomes one array [x | y],
+    whose products are summed in place: target_id, matrix_id, j, target, theta.
+    """
+    owner = targets.select("target_id", "matrix_id")
+    as_rows = target_rows.withColumnRenamed("target_id", "matrix_id")
+    widths = targets.select(F.col("target_id").alias("matrix_id"), "n_cols")
+    y = good_rows(dense_rows_current(as_rows), widths).select(F.col("matrix_id").alias("target_id"), "i", F.col("vals").alias("_y"))
+    x = good_rows(dense_rows_current(rows), matrices).select("matrix_id", "i", "vals")
+    both = y.join(owner, "target_id").join(x, ["matrix_id", "i"]).select("target_id", F.concat("vals", "_y").alias("vals"))
+    gram = mx.array_gram_upper(both, "vals", ["target_id"])
+    shapes = targets.select("target_id", "matrix_id", F.col("n_cols").cast("long").alias("t")).join(
+        matrices.select("matrix_id", F.col("n_cols").cast("long").alias("n")), "matrix_id"
+    )
+    # A target without a row in common with its matrix has no sums, and so no model.
+    shapes = shapes.join(gram.select("target_id").distinct(), "target_id", "left_semi")
+    fits = solve_augmented(gram, shapes.select("target_id", "n", "t"), ["target_id"])
+    return fits.where(F.col("status") == STATUS_OK).join(owner, "target_id").select("target_id", "matrix_id", "j", "target", "theta")
+
+
+def unusable_target_rows(target_rows: DataFrame, targets: DataFrame) -> DataFrame:
+    """Current target rows that no fit can use: target_id, i, reason."""
+    widths = targets.select(F.col("target_id").alias("matrix_id"), "n_cols")
+    current = dense_rows_current(target_rows.withColumnRenamed("target_id", "matrix_id"))
+    return dense_rows_quarantine(current, widths).withColumnRenamed("matrix_id", "target_id")

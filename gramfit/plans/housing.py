@@ -138,14 +138,18 @@ def select_features(lines: DataFrame) -> DataFrame:
 
 
 def text_fit_rows(lines: DataFrame) -> DataFrame:
-    """Rows for the three-feature fit: first loads with exactly 14 fields whose
+    """First loads that the three-feature fit can use, with their line_id."""
+    return three_feature_rows(tokenised_first_loads(lines), "line_id")
+
+
+def three_feature_rows(tokenised: DataFrame, *keep: str) -> DataFrame:
+    """Rows for the three-feature fit: lines with exactly 14 fields whose
     fields 1, 2, 3 and 14 are valid decimals (other fields may be bad)."""
-    t = tokenised_first_loads(lines)
     ok = (F.size("tokens") == N_FIELDS)
     for k in (1, 2, 3, N_FIELDS):
         ok = ok & parse_decimal(token(k)).isNotNull()
-    return t.where(ok).select(
-        "line_id", *[parse_decimal(token(k)).alias(f"feature{k}") for k in (1, 2, 3)],
+    return tokenised.where(ok).select(
+        *keep, *[parse_decimal(token(k)).alias(f"feature{k}") for k in (1, 2, 3)],
         parse_decimal(token(N_FIELDS)).alias("label"),
     )
 

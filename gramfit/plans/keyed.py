@@ -9,6 +9,7 @@ of a row is its latest non-NULL delivery.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -163,22 +164,24 @@ def ols_joined(features: DataFrame, labels: DataFrame, datasets: DataFrame, meth
     return solved(fit_datasets(features, labels, datasets, method), ["dataset_id"])
 
 
-def ols_residuals(features: DataFrame, labels: DataFrame, datasets: DataFrame) -> DataFrame:
-    """Fitted value and residual of every fit row under the per-dataset minimum-norm θ."""
-    rows = fit_rows(features, labels, datasets)
-    theta = solved(fit_datasets(features, labels, datasets, "pinv"), ["dataset_id"])
-    names = feature_columns(features)
-    # One row per dataset with its coefficients as columns t1, t2, ... (missing = 0).
-    wide_theta = theta.groupBy("dataset_id").agg(
+def with_fitted(rows: DataFrame, theta: DataFrame, keys: Sequence[str] = ("dataset_id",)) -> DataFrame:
+    """Rows with ``fitted`` = Xθ of their model; rows whose model has no θ are left out."""
+    names = feature_columns(rows)
+    # One row per model with its coefficients as columns t1, t2, ... (missing = 0).
+    wide_theta = theta.groupBy(*keys).agg(
         *[F.sum(F.when(F.col("j") == k - 1, F.col("theta"))).alias(f"t{k}") for k in range(1, len(names) + 1)]
     )
-    joined = rows.join(wide_theta, "dataset_id")
     fitted = F.lit(0.0)
     for k, c in enumerate(names, start=1):
         fitted = fitted + F.when(F.col("n") >= k, F.col(c) * F.coalesce(F.col(f"t{k}"), F.lit(0.0))).otherwise(0.0)
-    return joined.select("row_id", "dataset_id", "y", fitted.alias("fitted")).withColumn(
-        "residual", F.col("y") - F.col("fitted")
-    )
+    return rows.join(wide_theta, list(keys)).select(*rows.columns, fitted.alias("fitted"))
+
+
+def ols_residuals(features: DataFrame, labels: DataFrame, datasets: DataFrame) -> DataFrame:
+    """Fitted value and residual of every fit row under the per-dataset minimum-norm θ."""
+    theta = solved(fit_datasets(features, labels, datasets, "pinv"), ["dataset_id"])
+    fitted = with_fitted(fit_rows(features, labels, datasets), theta)
+    return fitted.select("row_id", "dataset_id", "y", "fitted", (F.col("y") - F.col("fitted")).alias("residual"))
 
 
 def sql_over_view(spark: SparkSession, features: DataFrame, view: str = "features") -> DataFrame:

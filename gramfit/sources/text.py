@@ -17,8 +17,11 @@ from gramfit.functions import whitespace_tokens
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of the text files under ``path`` with their file name: file_name, line."""
-    return spark.read.text(path).select(F.input_file_name().alias("file_name"), F.col("value").alias("line"))
+    """Lines of the text files under ``path`` with their file name: file_name, line.
+
+    Only a line feed ends a line.
+    """
+    return spark.read.text(path, lineSep="\n").select(F.input_file_name().alias("file_name"), F.col("value").alias("line"))
 
 
 def scan_delimited(
