@@ -155,7 +155,8 @@ def random_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def random_matrix_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minimum-norm fit of y = Σ (j+1)·X[:, j] on each design's stand-in; θ should be 1..n."""
-    shapes = _design_shapes(spark, data_dir)
+    # One row per design, used twice: written, so that the cells are cleaned once.
+    shapes = saved(_design_shapes(spark, data_dir))
     rows = random_rows(shapes, RANDOM_SEED)
     rows = rows.withColumn(
         "y", F.aggregate(F.zip_with(F.col("vals"), F.sequence(F.lit(1), F.size("vals")),
