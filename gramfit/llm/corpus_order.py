@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gramfit.llm import repeats, spans
-from gramfit.llm.tables import with_arrays, with_fields
+from gramfit.llm.tables import with_arrays
 from gramfit.sources.written import forget, saved
 
 #: Bytes of dictionary text whose suffixes are sorted together in memory.
@@ -35,7 +35,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, crowded: int = CRO
     `docs` has doc_id BIGINT and text STRING; other columns are kept. Strings never cross texts and
     are judged on the input, so all copies go, the first one too. Added columns: n_bytes, n_removed,
     n_spans (maximal removed runs) and kept (the remaining bytes). They replace columns of the same
-    names. Null text counts as empty; a text shorter than `length` is kept; a repeated row is a copy
+    names; columns named hits or text_key are dropped. Null text counts as empty; a text shorter than `length` is kept; a repeated row is a copy
     of the other; an empty table gives an empty table.
     """
     cut = repeats.Cut(window=length, gram=min(32, max(1, length // 4)))
@@ -58,7 +58,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, crowded: int = CRO
     common = suffixes.groupBy("suffix").count().where("count > 1").select("suffix")
     hits = saved(whole.unionByName(partly).unionByName(suffixes.join(common, "suffix").drop("suffix")))
     forget(found, phrases, sharing)
-    return cut_out(repeats.with_hits(docs, hits), length)
+    added = {"n_bytes": "bigint", "n_removed": "bigint", "n_spans": "bigint", "kept": "binary"}
+    return repeats.without_hits(docs, hits, cut_out(length), **added)
 
 
 HITS = "doc_id bigint, text_key int, start int, end int"
@@ -107,8 +108,8 @@ def hit_rows(table: pa.Table, owner: np.ndarray, start: np.ndarray, end: np.ndar
     return pa.RecordBatch.from_arrays(columns, [*repeats.TEXT, "start", "end"])
 
 
-def cut_out(docs: DataFrame, length: int) -> DataFrame:
-    """Remove the bytes that the windows in `hits` cover."""
+def cut_out(length: int) -> repeats.Task:
+    """A task that removes the bytes which the windows in `hits` cover."""
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in spans.slices(batches):
@@ -131,5 +132,4 @@ def cut_out(docs: DataFrame, length: int) -> DataFrame:
                 kept=repeats.stretches(data[~gone], kept[:-1], kept[1:]),
             )
 
-    schema = with_fields(docs.drop("hits", "text_key").schema, n_bytes="bigint", n_removed="bigint", n_spans="bigint", kept="binary")
-    return docs.mapInArrow(task, schema)
+    return task

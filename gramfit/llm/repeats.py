@@ -20,12 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gramfit.llm import spans
-from gramfit.llm.tables import key_filter, may_hold, passing
+from gramfit.llm.tables import key_filter, may_hold, sieve, with_fields
 from gramfit.sources.written import saved
 
 
 #: The columns that name a text.
 TEXT = ("doc_id", "text_key")
+#: What mapInArrow runs.
+Task = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 #: Phrases that are added to a shard at once.
 SHARD_STEP = 500
 
@@ -112,7 +114,8 @@ def phrase_texts(docs: DataFrame, phrases: DataFrame, cut: Cut) -> DataFrame:
             names = [batch.column(name).take(pa.array(owner)) for name in TEXT]
             yield pa.RecordBatch.from_arrays([*names, *values.values(), covers], [*TEXT, *values, "covers"])
 
-    owners = passing(texts(docs), "doc_id", key_filter(phrases, "doc_id"))
+    named = texts(docs)
+    owners = named.mapInArrow(sieve("doc_id", key_filter(phrases, "doc_id")), named.schema)
     return (
         owners.join(wanted, [*TEXT])
         .mapInArrow(
@@ -137,16 +140,23 @@ def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(edge[:size]) > 0
 
 
-def with_hits(docs: DataFrame, hits: DataFrame) -> DataFrame:
-    """Attach to each document the list `hits` of its repeated windows: first start, last start + 1.
+def without_hits(docs: DataFrame, hits: DataFrame, cut_out: Task, **added: str) -> DataFrame:
+    """Run `cut_out` on all documents, each with the list `hits` of its repeated windows: first start,
+    last start + 1. It adds the columns `added` and drops hits and text_key.
 
-    Only texts that may have one are shuffled.
+    Only texts that may have a hit are shuffled. The others are picked and finished by one Python
+    worker, as every further worker of a task costs its executor memory.
     """
     lists = hits.groupBy(*TEXT).agg(F.collect_list(F.struct("start", "end")).alias("hits"))
+    docs = docs.drop("hits", "text_key")
+    schema = with_fields(docs.schema, **added)
     docs = docs.withColumn("text_key", text_key())
     held = key_filter(hits, "doc_id")
-    without = passing(docs, "doc_id", held, inside=False).withColumn("hits", F.lit(None).cast(lists.schema["hits"].dataType))
-    return passing(docs, "doc_id", held).join(lists, [*TEXT], "left").unionByName(without)
+    others = sieve("doc_id", held, inside=False)
+    none = F.lit(None).cast(lists.schema["hits"].dataType).alias("hits")
+    hit = docs.mapInArrow(sieve("doc_id", held), docs.schema).join(lists, [*TEXT], "left").select(*docs.columns, "hits")
+    free = docs.select("*", none).mapInArrow(lambda batches: cut_out(others(batches)), schema)
+    return hit.mapInArrow(cut_out, schema).union(free)
 
 
 def stretches(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pa.Array:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from gramfit.llm import repeats, spans
 from gramfit.llm.fm_index import FMIndex
-from gramfit.llm.tables import with_arrays, with_fields
+from gramfit.llm.tables import with_arrays
 from gramfit.sources.written import forget, saved
 
 #: Bytes of phrases that are indexed together in memory.
@@ -33,7 +33,8 @@ def remove_earlier_passages(docs: DataFrame, length: int = 13, crowded: int = CR
 
     `docs` has doc_id BIGINT and text STRING; other columns are kept. The first document with a
     passage keeps it. Added columns: n_words, n_removed and kept_text (the remaining words, one
-    space between them). They replace columns of the same names. Null text has no words; a text of
+    space between them). They replace columns of the same names; columns named hits or text_key are
+    dropped. Null text has no words; a text of
     fewer than `length` words is kept; repeated rows have the same doc_id and so don't remove each
     other; an empty table gives an empty table.
     """
@@ -56,7 +57,8 @@ def remove_earlier_passages(docs: DataFrame, length: int = 13, crowded: int = CR
     start, end = ((F.col("first") + F.col(name)).alias(name) for name in ("start", "end"))
     hits = saved(found.join(earliest, ["trigger", "phrase"]).where("earliest < doc_id").select(*repeats.TEXT, start, end))
     forget(found, phrases, phrases_sharing)
-    return cut_out(repeats.with_hits(docs, hits), length, separators)
+    added = {"n_words": "bigint", "n_removed": "bigint", "kept_text": "string"}
+    return repeats.without_hits(docs, hits, cut_out(length, separators), **added)
 
 
 #: The smallest doc_id that has the windows from start to end of a phrase.
@@ -126,8 +128,8 @@ def search(table: pa.Table, length: int, separators: bytes) -> pa.RecordBatch:
     return earliest_rows(table, phrase[begin], place[begin], place[end] + 1, earliest[begin])
 
 
-def cut_out(docs: DataFrame, length: int, separators: bytes) -> DataFrame:
-    """Remove the words that the windows in `hits` cover."""
+def cut_out(length: int, separators: bytes) -> repeats.Task:
+    """A task that removes the words which the windows in `hits` cover."""
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in spans.slices(batches):
@@ -142,5 +144,4 @@ def cut_out(docs: DataFrame, length: int, separators: bytes) -> DataFrame:
                 batch, ("hits", "text_key"), n_words=pa.array(np.diff(words)), n_removed=pa.array(np.diff(removed)), kept_text=kept
             )
 
-    schema = with_fields(docs.drop("hits", "text_key").schema, n_words="bigint", n_removed="bigint", kept_text="string")
-    return docs.mapInArrow(task, schema)
+    return task

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,15 +42,15 @@ def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
 
 
-def passing(rows: DataFrame, key: str, held: Broadcast, inside: bool = True) -> DataFrame:
-    """The rows whose key may be in the filter, or else those whose key can't be."""
+def sieve(key: str, held: Broadcast, inside: bool = True) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """An Arrow task that passes the rows whose key may be in the filter, or else those whose key can't be."""
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column(key).fill_null(0).to_numpy()
             yield batch.filter(pa.array(may_hold(held.value, keys) == inside))
 
-    return rows.mapInArrow(task, rows.schema)
+    return task
 
 
 def with_fields(schema: T.StructType, **fields: str) -> T.StructType:

@@ -26,8 +26,8 @@ def corpus(seed: int) -> list[tuple[int, str | None]]:
 
 
 def table(spark, rows):
-    # An extra column has the name of an output.
-    return spark.createDataFrame([(i, text, "old") for i, text in rows], "doc_id BIGINT, text STRING, n_removed STRING")
+    # The extra columns have the names of an output and of a helper column.
+    return spark.createDataFrame([(i, text, "old", 0) for i, text in rows], "doc_id BIGINT, text STRING, n_removed STRING, hits INT")
 
 
 @pytest.mark.parametrize("crowded", [50_000, 1])
