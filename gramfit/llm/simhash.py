@@ -25,7 +25,7 @@ from gramfit.sources.written import saved
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 SEED = 42
-#: Fingerprints under one posting that are compared directly; more are first parted by another byte.
+#: Fingerprints under one posting that are compared directly; more are first parted by some of their bits.
 DIRECT = 2_000
 
 
@@ -129,13 +129,15 @@ def near(prints: np.ndarray, distance: int, parted: bool = False) -> np.ndarray:
     if len(prints) == 2:
         return np.array([[0, 1]] if is_near(prints[:1], prints[1], distance)[0] else np.zeros((0, 2)), np.int64)
     if len(prints) > DIRECT and not parted:
-        # They share three bytes here, and near ones share a fourth.
+        # Cut the bits that vary into distance + 1 parts: near fingerprints agree in at least one of them.
+        varying = int(np.bitwise_or.reduce(prints ^ prints[0]))
         pairs = []
-        for values in prints.view(np.uint8).reshape(-1, 8).T:
+        for bits in np.array_split([bit for bit in range(64) if varying >> bit & 1], distance + 1):
+            values = prints & np.uint64(sum(1 << int(bit) for bit in bits))
             order = np.argsort(values, kind="stable")
-            edge = np.flatnonzero(np.diff(values[order].astype(np.int64), prepend=-1, append=-1))
-            if len(edge) > 2:
-                pairs += [order[near(prints[order[i:j]], distance, True)] for i, j in zip(edge[:-1], edge[1:], strict=True) if j - i > 1]
+            for alike in np.split(order, np.flatnonzero(np.diff(values[order])) + 1):
+                if len(alike) > 1:
+                    pairs.append(alike[near(prints[alike], distance, True)])
         return np.concatenate([np.zeros((0, 2), np.int64), *pairs])
     left, pairs, waiting = np.arange(len(prints)), [], []
     while len(left) or waiting:
