@@ -3,20 +3,20 @@
 Pages of a site come from templates. A page is a stream of tags and texts. Aligned with another page
 of the same host, its mismatches tell what varies: other text at a place is a text slot, a part that
 only one page has is optional, and a part that follows itself is repeated. Page by page this makes
-a wrapper: an expression of tags, slots, optional and repeated groups, without unions. Its slots know
-how much text the pages put there, which shows where the site keeps its articles.
+a wrapper: an expression of tags, slots, optional and repeated groups, without unions. What all pages
+have alike is template. The smallest section that holds all other text is where the site keeps its articles.
 """
 
 from __future__ import annotations
 
-import json
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gramfit.llm import spans
@@ -49,61 +49,82 @@ DEEPEST = 200
 
 
 class Page(HTMLParser):
-    """A page as nested [label, children]; a text is a plain string."""
+    """A page as nested [label, children]; a text is a plain string, and furniture has no label."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.root: list = ["", []]
-        self.open = [self.root]
+        # Each open element, its tag, and the place of the open paragraph that a new block in it ends.
+        self.open: list[tuple[list, str, int]] = [(self.root, "", 0)]
+        self.tags: Counter[str] = Counter()
         self.feed(html)
         self.close()
 
+    def leave(self, depth: int) -> None:
+        self.tags.subtract(tag for _, tag, _ in self.open[depth:])
+        del self.open[depth:]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        ends = CLOSED_BY_NEXT.get(tag, set())
-        if len(self.open) > 1 and self.open[-1][0].split(" ")[0] in ends:
-            self.open.pop()
-        elif tag not in INLINE and tag not in VOID:
+        if self.open[-1][1] in CLOSED_BY_NEXT.get(tag, ()):
+            self.leave(len(self.open) - 1)
+        elif tag not in INLINE and tag not in VOID and self.open[-1][2]:
             # A new block ends a paragraph, whatever is still open inside it.
-            for depth in range(len(self.open) - 1, 0, -1):
-                name = self.open[depth][0].split(" ")[0]
-                if name == "p":
-                    del self.open[depth:]
-                if name not in INLINE:
-                    break
-        names = " ".join(value for name, value in attrs if name in ("class", "id", "role") and value)
-        node: list = [f"{tag} {names}".strip(), []]
-        self.open[-1][1].append(node)
+            self.leave(self.open[-1][2])
+        node: list = [label_of(tag, attrs), []]
+        outer, _, paragraph = self.open[-1]
+        outer[1].append(node)
         if tag not in VOID and len(self.open) < DEEPEST:
-            self.open.append(node)
+            self.open.append((node, tag, len(self.open) if tag == "p" else paragraph if tag in INLINE else 0))
+            self.tags[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.open[-1][1].append([tag, []])
+        self.open[-1][0][1].append([tag, []])
 
     def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth][0].split(" ")[0] == tag:
-                del self.open[depth:]
-                break
+        if self.tags[tag]:
+            self.leave(next(depth for depth in range(len(self.open) - 1, 0, -1) if self.open[depth][1] == tag))
 
     def handle_data(self, data: str) -> None:
-        self.open[-1][1].append(data)
+        self.open[-1][0][1].append(data)
+
+
+def label_of(tag: str, attrs: list[tuple[str, str | None]]) -> str | None:
+    """An element's tag, classes and role, by which pages are aligned; None for furniture.
+
+    Ids and numbers are left out, as they often differ from page to page.
+    """
+    names = [(name, value) for name, value in attrs if name in ("class", "id", "role") and value]
+    if tag in OUTSIDE or tag not in ("body", "html", "article", "main") and FURNITURE.search(" ".join(value for _, value in names)):
+        return None
+    kinds = re.sub(r"\d+", "0", " ".join(value for name, value in names if name != "id"))
+    return " ".join([tag, *kinds.split()])
+
+
+def texts_in(nodes: list) -> Iterator[str]:
+    """All texts inside the nodes, in order, without furniture."""
+    waiting = nodes[::-1]
+    while waiting:
+        node = waiting.pop()
+        if isinstance(node, str):
+            yield node
+        elif node[0] is not None:
+            waiting += reversed(node[1])
 
 
-def is_outside(label: str) -> bool:
-    tag, _, names = label.partition(" ")
-    return tag in OUTSIDE or tag not in ("body", "html", "article", "main") and bool(names and FURNITURE.search(names))
+def digest(*values: object) -> int:
+    return xxhash.xxh64_intdigest(repr(values).encode("utf-8", "surrogatepass")) >> 1
 
 
-def wrapper_of(node: list) -> dict:
+def wrapper_of(node: list, depth: int = 1) -> dict:
     """The wrapper of a single page: repeated parts folded, texts measured."""
     label, children = node
     parts: list[dict] = []
-    for child in children:
+    for child in children if depth < DEEPEST else texts_in(children):
         if isinstance(child, str):
             if text := " ".join(child.split()):
-                parts.append({"tag": "#", "text": text[:80], "chars": len(text), "parts": []})
-        elif not is_outside(child[0]) and child[0].split(" ")[0] not in VOID:
-            parts.append(wrapper_of(child))
+                parts.append({"tag": "#", "text": digest(text), "chars": len(text), "parts": []})
+        elif child[0] is not None and child[0].split(" ")[0] not in VOID:
+            parts.append(wrapper_of(child, depth + 1))
     return {"tag": label, "chars": sum(part["chars"] for part in parts), "parts": folded(parts)}
 
 
@@ -115,66 +136,66 @@ def folded(parts: list[dict]) -> list[dict]:
         for size in (1, 2, 3):
             last, before = out[-size:], out[-2 * size : -size]
             if len(before) == size and [x["tag"] for x in last] == [x["tag"] for x in before]:
-                out[-2 * size :] = [{**aligned(a, b), "many": True} for a, b in zip(before, last, strict=True)]
+                out[-2 * size :] = [{**aligned(a, b, "some"), "many": True} for a, b in zip(before, last, strict=True)]
                 break
     return out
 
 
-def aligned(one: dict, other: dict) -> dict:
-    """Generalise two wrappers of the same element so that the result matches what either matches."""
+def aligned(one: dict, other: dict, missing: str = "maybe") -> dict:
+    """Generalise two wrappers of the same element so that the result matches what either matches.
+
+    A part that only one of them has is marked with `missing`: "maybe" if they come from different
+    pages, "some" if they follow each other in one. Texts of one page stay constant together.
+    """
     out = {"tag": one["tag"], "chars": one["chars"] + other["chars"]}
-    out |= {key: True for key in ("many", "maybe") if one.get(key) or other.get(key)}
-    if one.get("text") is not None and one.get("text") == other.get("text"):
-        out["text"] = one["text"]  # still a constant, not yet a slot
+    out |= {key: True for key in ("many", "maybe", "some") if one.get(key) or other.get(key)}
+    texts = one.get("text"), other.get("text")
+    if None not in texts and (missing == "some" or texts[0] == texts[1]):
+        out["text"] = digest(*texts) if missing == "some" else texts[0]
     left, right, parts = one["parts"], other["parts"], []
     tags = [part["tag"] for part in left]
     at = 0
     for part in right:
         found = tags.index(part["tag"], at) if part["tag"] in tags[at:] else None
         if found is None:
-            parts.append({**part, "maybe": True})
+            parts.append({**part, missing: True})
             continue
-        parts += [{**skipped, "maybe": True} for skipped in left[at:found]]
-        parts.append(aligned(left[found], part))
+        parts += [{**skipped, missing: True} for skipped in left[at:found]]
+        parts.append(aligned(left[found], part, missing))
         at = found + 1
-    parts += [{**skipped, "maybe": True} for skipped in left[at:]]
+    parts += [{**skipped, missing: True} for skipped in left[at:]]
     return out | {"parts": folded(parts)}
 
 
-def varying(wrapper: dict) -> int:
-    """Characters that pages put into the wrapper's slots; constants are part of the template."""
-    if wrapper["tag"] == "#":
-        return 0 if wrapper.get("text") is not None else wrapper["chars"]
-    return sum(map(varying, wrapper["parts"]))
-
-
-def main_path(wrapper: dict, measure=varying) -> list[str]:
-    """Labels from the root to the section whose slots take most of the text."""
-    path: list[str] = []
-    total = measure(wrapper)
-    if not total and measure is varying:  # one page, or copies of one: nothing varies
-        return main_path(wrapper, lambda part: part["chars"])
-    while True:
-        best = max(wrapper["parts"], key=measure, default=None)
-        if best is None or best["tag"].split(" ")[0] in TEXTUAL | {"#"} or best.get("many") or 2 * measure(best) <= total:
-            return path
-        path.append(best["tag"])
-        wrapper = best
+def measured_paths(wrapper: dict) -> dict[tuple[str, ...], tuple[int, int | None]]:
+    """For each section with text of its own: characters, and a digest if all pages have the same there."""
+    found: dict[tuple[str, ...], tuple[int, int | None]] = {}
+    waiting: list[tuple[dict, tuple[str, ...], bool, bool]] = [(part, (), True, False) for part in reversed(wrapper["parts"])]
+    while waiting:
+        part, path, section, maybe = waiting.pop()
+        maybe = maybe or part.get("maybe", False)
+        if part["tag"] == "#":
+            chars, before = found.get(path, (0, 0))
+            text = None if maybe or before is None or part.get("text") is None else digest(before, part["text"])
+            found[path] = chars + part["chars"], text
+            continue
+        section = section and part["tag"].split(" ")[0] not in TEXTUAL
+        path = (*path, part["tag"]) if section else path
+        waiting += [(inner, path, section, maybe) for inner in reversed(part["parts"])]
+    return found
 
 
 def main_text(html: str | None, path: list[str]) -> str:
     """The text of the section at `path`, or of the whole page where the page has no such section."""
     page = Page(html or "").root
-    found = page
+    found = [page]
     for label in path:
-        found = next((x for x in found[1] if not isinstance(x, str) and x[0] == label), None)
-        if found is None:
-            found = page
-            break
+        found = [x for outer in found for x in outer[1] if not isinstance(x, str) and x[0] == label][:1]
+    found = found or [page]
     blocks: list[str] = []
     line: list[str] = []
     # (node or text, whether it closes a block); a stack, as pages may be nested deeply
-    waiting: list = [(x, False) for x in reversed(found[1])]
+    waiting: list = [(x, False) for x in reversed(found)]
     while waiting:
         node, ends = waiting.pop()
         if isinstance(node, str):
@@ -182,7 +203,7 @@ def main_text(html: str | None, path: list[str]) -> str:
         elif ends:
             blocks.append("".join(line))
             line = []
-        elif not is_outside(node[0]):
+        elif node[0] is not None:
             if node[0].split(" ")[0] not in INLINE:
                 blocks.append("".join(line))
                 line = []
@@ -192,31 +213,53 @@ def main_text(html: str | None, path: list[str]) -> str:
     return " ".join(" ".join(block.split()) for block in blocks if block.split())
 
 
-def site_wrappers(pages: DataFrame) -> DataFrame:
-    """Infer the wrapper of each host from all its pages: host, wrapper (JSON), path (of the main text).
+def site_sections(pages: DataFrame) -> DataFrame:
+    """Find the section of each host's pages that holds their articles: host, path.
 
-    Each task aligns the pages it reads. The wrappers of one host are then aligned with each other,
-    so no task holds more of a host than a wrapper from each task.
+    Each task aligns the pages it reads and sends the text lengths of the wrapper's sections. Spark
+    adds them up by host and path. Text that all pages of the host have alike is template. The
+    section is the smallest one that holds all the rest, or all text if most of it is alike: then
+    the pages are copies of each other.
     """
 
     def infer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[str | None, dict] = {}
+        found: dict[str, dict] = {}
+        count: Counter[str] = Counter()
         for batch in spans.slices(batches, "html"):
             for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
                 wrapper = wrapper_of(Page(html or "").root)
                 found[host] = aligned(found[host], wrapper) if host in found else wrapper
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([*found], pa.string()), pa.array([json.dumps(x) for x in found.values()], pa.string())], ["host", "wrapper"]
-        )
+                count[host] += 1
+        for host, wrapper in found.items():
+            # The row without a path counts the pages.
+            rows = [(None, 0, None), *((path, *measures) for path, measures in measured_paths(wrapper).items())]
+            paths, chars, texts = zip(*rows, strict=True)
+            columns = [pa.array([host] * len(rows)), pa.array(paths, pa.list_(pa.string())), pa.array([count[host]] * len(rows), pa.int64())]
+            yield pa.RecordBatch.from_arrays(
+                [*columns, pa.array(chars, pa.int64()), pa.array(texts, pa.int64())], ["host", "path", "pages", "chars", "text"]
+            )
+
+    schema = "host string, path array<string>, pages bigint, chars bigint, text bigint"
+    parts = saved(pages.select("host", "html").mapInArrow(infer, schema))
+    hosts = parts.where("path is null").groupBy("host").agg(F.sum("pages").alias("of_pages"))
+    alike = (F.count("text") == F.count("*")) & (F.min("text") == F.max("text"))
+    paths = parts.where("path is not null").groupBy("host", "path").agg(
+        F.sum("pages").alias("pages"), F.sum("chars").alias("chars"), F.coalesce(alike, F.lit(False)).alias("alike")
+    )
+    varies = ~F.col("alike") | (F.col("pages") < F.col("of_pages"))
+    ends = paths.join(hosts, "host").groupBy("host").agg(
+        shared_start(F.min("path"), F.max("path")).alias("all"),
+        shared_start(F.min(F.when(varies, F.col("path"))), F.max(F.when(varies, F.col("path")))).alias("varying"),
+        (2 * F.sum(F.when(varies, F.col("chars")).otherwise(0)) > F.sum("chars")).alias("mostly"),
+    )
+    return saved(ends.select("host", F.when(F.col("mostly"), F.col("varying")).otherwise(F.col("all")).alias("path")))
 
-    def combine(rows: pd.DataFrame) -> pd.DataFrame:
-        first, *others = map(json.loads, sorted(rows["wrapper"]))
-        for other in others:
-            first = aligned(first, other)
-        return pd.DataFrame({"host": rows["host"].iloc[:1], "wrapper": [json.dumps(first)], "path": [main_path(first)]})
 
-    parts = pages.select("host", "html").mapInArrow(infer, "host string, wrapper string")
-    return saved(parts.groupBy("host").applyInPandas(combine, "host string, wrapper string, path array<string>"))
+def shared_start(first: Column, last: Column) -> Column:
+    """The labels with which the first and last of some sorted paths begin, and so all between them."""
+    same = F.zip_with(first, last, lambda a, b: a.eqNullSafe(b))
+    differs = F.array_position(same, F.lit(False)).cast("int")
+    return F.when(differs == 0, first).otherwise(F.slice(first, F.lit(1), F.greatest(differs - 1, F.lit(0))))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -228,9 +271,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     url are one site; repeated rows give the same text; an empty table gives an empty table.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^/?#]*//([^/?#]*)", 1)), F.lit(""))
-    wrappers = site_wrappers(pages.select(host.alias("host"), "html"))
+    sections = site_sections(pages.select(host.alias("host"), "html"))
     hosted = pages.withColumn("site_of_page", host).join(
-        wrappers.select(F.col("host").alias("site_of_page"), F.col("path").alias("path_of_site")), "site_of_page", "left"
+        sections.select(F.col("host").alias("site_of_page"), F.col("path").alias("path_of_site")), "site_of_page", "left"
     )
     helpers = ("site_of_page", "path_of_site")
 
