@@ -186,11 +186,11 @@ def measured_paths(wrapper: dict) -> dict[tuple[str, ...], tuple[int, int | None
 
 
 def main_text(html: str | None, path: list[str]) -> str:
-    """The text of the section at `path`, or of the whole page where the page has no such section."""
+    """The text of all sections at `path`, or of the whole page where the page has no such section."""
     page = Page(html or "").root
     found = [page]
     for label in path:
-        found = [x for outer in found for x in outer[1] if not isinstance(x, str) and x[0] == label][:1]
+        found = [x for outer in found for x in outer[1] if not isinstance(x, str) and x[0] == label]
     found = found or [page]
     blocks: list[str] = []
     line: list[str] = []

@@ -17,6 +17,15 @@ def test_containers_with_an_id_for_each_page(spark):
     assert texts(spark, [page.format(i, name * 9) for i, name in enumerate(names)]) == [f"By {i} Story {i} {name * 9}" for i, name in enumerate(names)]
 
 
+def test_everything_beside_the_longest_section(spark):
+    page = "<div class=top>Our site</div><div class=main><h1>Title {0}</h1><div class=body>Part {0} {1}</div><figure>Figure {0}</figure><div class=body>End {0}</div></div>"
+    other = "<div class=top>Our site</div><div class=main><div class=review>Another template</div></div>"
+    want = [f"Title {i} Part {i} {'word ' * 20}Figure {i} End {i}" for i in range(6)]
+    assert texts(spark, [*(page.format(i, "word " * 20) for i in range(6)), other]) == [*want, "Another template"]
+    page = "<div class=top>Our site</div><div class=body>Part {0}</div><hr><div class=body>End {0}</div>"
+    assert texts(spark, [page.format(i) for i in range(6)]) == [f"Part {i} End {i}" for i in range(6)]
+
+
 def test_copies_that_differ_in_a_date_keep_their_text(spark):
     page = "<div class=date>Day {0}</div><div class=body>The same long article on each of the pages</div>"
     assert texts(spark, [page.format(i) for i in range(4)]) == [f"Day {i} The same long article on each of the pages" for i in range(4)]
