@@ -44,7 +44,7 @@ INLINE = frozenset(
 TEXTUAL = INLINE | frozenset("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd pre blockquote table tbody thead tr td th figure figcaption".split())
 #: Elements that end an open element of the same group.
 CLOSED_BY_NEXT = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
-#: Open elements that are looked at for an end tag; deeper nesting is read as flat.
+#: Levels of elements in a wrapper; what lies deeper counts as text of the last one.
 DEEPEST = 200
 
 
@@ -73,7 +73,7 @@ class Page(HTMLParser):
         node: list = [label_of(tag, attrs), []]
         outer, _, paragraph = self.open[-1]
         outer[1].append(node)
-        if tag not in VOID and len(self.open) < DEEPEST:
+        if tag not in VOID:
             self.open.append((node, tag, len(self.open) if tag == "p" else paragraph if tag in INLINE else 0))
             self.tags[tag] += 1
 

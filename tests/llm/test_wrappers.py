@@ -29,3 +29,9 @@ def test_everything_beside_the_longest_section(spark):
 def test_copies_that_differ_in_a_date_keep_their_text(spark):
     page = "<div class=date>Day {0}</div><div class=body>The same long article on each of the pages</div>"
     assert texts(spark, [page.format(i) for i in range(4)]) == [f"Day {i} The same long article on each of the pages" for i in range(4)]
+
+
+def test_furniture_in_deeply_nested_pages(spark):
+    deep = "<div>" * 3_000 + "<div>Inside {0}</div><script>var x</script><div class=comments><div>Reply</div></div>" + "</div>" * 3_000
+    page = "<div class=main><p>Before {0}</p>" + deep + "<p>After {0}</p></div>"
+    assert texts(spark, [page.format(i) for i in range(4)]) == [f"Before {i} Inside {i} After {i}" for i in range(4)]
