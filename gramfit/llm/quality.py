@@ -1,7 +1,8 @@
 """Quality rules whose thresholds follow the data, in DataFrame functions only.
 
 Word and line measures are taken from each text. For each language and source, a mergeable quantile
-sketch of every measure says what is usual there, and a text goes if it lies far outside.
+sketch of every measure says what is usual there, and a text goes if it lies far outside. Groups with
+few texts take what is usual in their language, or else in all texts.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ RUN = 8
 REACH = 6.0
 #: Measures, each with the slack that small or uniform groups need.
 SLACK = {"word_length": 2.0, "symbols": 0.25, "dup_lines": 0.3}
+#: Texts that a group or language needs to set its own thresholds.
+ENOUGH = 50
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -57,8 +60,8 @@ def repeated_words(words: Column) -> Column:
 
 
 def measured(docs: DataFrame) -> DataFrame:
-    """Add n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words (BIGINT), replacing
-    columns of these names."""
+    """Add n_words, word_chars, n_symbols, n_lines (those with a word), n_dup_lines and n_repeat_words
+    (BIGINT), replacing columns of these names."""
     text = F.coalesce("text", F.lit(""))
     words = F.filter(F.split(text, BLANK), lambda word: word != "")
     lines = F.filter(F.split(text, "\n"), lambda line: F.rtrim(F.translate(line, "\t\x0b\x0c\r", "    ")) != "")
@@ -73,17 +76,26 @@ def measured(docs: DataFrame) -> DataFrame:
     return docs.withColumns(
         {
             "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("bigint"),
-            "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("bigint"),
+            "line_measures": let(
+                lines,
+                lambda x: F.struct(
+                    F.size(x).cast("bigint").alias("n_lines"),
+                    (F.size(x) - F.size(F.array_distinct(x))).cast("bigint").alias("n_dup_lines"),
+                ),
+            ),
             "measures": measures,
         }
-    ).withColumns({name: F.col(f"measures.{name}") for name in ("n_words", "word_chars", "n_repeat_words")}).drop("measures")
+    ).withColumns(
+        {name: F.col(f"line_measures.{name}") for name in ("n_dup_lines", "n_lines")}
+        | {name: F.col(f"measures.{name}") for name in ("n_words", "word_chars", "n_repeat_words")}
+    ).drop("measures", "line_measures")
 
 
 def judged(docs: DataFrame) -> DataFrame:
     """Decide which texts to keep.
 
     `docs` has text, lang and source (STRING); its other columns are kept, without the text. Added
-    columns, which replace others of the same names: those of `measured`, base_failed (fewer than 20
+    columns, which replace others of the same names: those of `measured` but n_lines, base_failed (fewer than 20
     words, or over 30 % of them repeated) and kept. Texts that pass the base rules form the groups
     that set the thresholds. Null text fails; null languages and sources are groups of their own;
     repeated rows count each time; an empty table gives an empty table.
@@ -93,16 +105,23 @@ def judged(docs: DataFrame) -> DataFrame:
     shares = {
         "word_length": F.try_divide("word_chars", "n_words"),
         "symbols": F.try_divide("n_symbols", "n_words"),
-        "dup_lines": F.try_divide("n_dup_lines", "n_words"),
+        "dup_lines": F.try_divide("n_dup_lines", "n_lines"),
     }
-    sketches = (
+    groups = saved(
         measures.where("not base_failed")
         .groupBy(F.col("lang").alias("group_lang"), F.col("source").alias("group_source"))
-        .agg(*(F.kll_sketch_agg_double(share).alias(name) for name, share in shares.items()))
+        .agg(F.count("*").alias("n"), *(F.kll_sketch_agg_double(share).alias(name) for name, share in shares.items()))
+    )
+    langs = groups.groupBy(F.col("group_lang").alias("of_lang")).agg(
+        F.sum("n").alias("n_lang"), *(F.kll_merge_agg_double(name).alias(f"{name}_lang") for name in shares)
     )
+    every = langs.agg(*(F.kll_merge_agg_double(f"{name}_lang").alias(f"{name}_all") for name in shares))
+    sketches = groups.join(langs, F.col("group_lang").eqNullSafe(F.col("of_lang"))).crossJoin(every)
 
     def limits(name: str) -> Column:
-        low, high = (F.kll_sketch_get_quantile_double(name, F.lit(rank)) for rank in (0.25, 0.75))
+        sketch = F.when(F.col("n") >= ENOUGH, F.col(name)).when(F.col("n_lang") >= ENOUGH, F.col(f"{name}_lang"))
+        sketch = sketch.otherwise(F.col(f"{name}_all"))
+        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for rank in (0.25, 0.75))
         margin = REACH * (high - low) + SLACK[name]
         return F.struct((low - margin).alias("low"), (high + margin).alias("high")).alias(f"limits_{name}")
 
@@ -114,5 +133,5 @@ def judged(docs: DataFrame) -> DataFrame:
     return (
         measures.join(limited, same_group, "left")
         .withColumn("kept", ~F.col("base_failed") & F.coalesce(usual, F.lit(False)))
-        .drop(*limited.columns)
+        .drop("n_lines", *limited.columns)
     )

@@ -142,3 +142,14 @@ def test_quality_thresholds_follow_the_group(spark):
     assert got[102]["base_failed"] and got[102]["n_repeat_words"] == 40
     assert got[103]["n_dup_lines"] == 1
     assert quality.judged(docs.limit(0)).count() == 0
+
+
+def test_duplicate_lines_and_lone_texts_are_judged(spark):
+    plain = [(k, "\n".join(f"plain{k} line {j}" for j in range(20)), "en", "web") for k in range(60)]
+    repeated = "\n".join(f"one same line\nother{j} short line" for j in range(10))
+    symbols = " ".join(f"word{j}###&&&" for j in range(40))
+    odd = [(100, repeated, "en", "web"), (101, repeated, "en", "alone"), (102, symbols, "xx", None), (103, plain[0][1], None, "alone")]
+    docs = spark.createDataFrame([*plain, *odd], "doc_id BIGINT, text STRING, lang STRING, source STRING")
+    got = {r["doc_id"]: r for r in quality.judged(docs).collect()}
+    assert not any(r["base_failed"] for r in got.values())
+    assert {k for k, r in got.items() if not r["kept"]} == {100, 101, 102}
