@@ -8,7 +8,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gramfit.llm import corpus_order, decontamination, language, packing, quality, simhash, substring_index, tokens, wrappers
+from gramfit.llm import (
+    corpus_order,
+    decontamination,
+    language,
+    packing,
+    pieces,
+    quality,
+    simhash,
+    substring_index,
+    tokens,
+    wrappers,
+)
 from gramfit.sources.tables import read_table
 
 
@@ -88,3 +99,15 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page, without the site's furniture."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
     return wrappers.extract_main_text(pages).select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids and the text that they decode to, as digests."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return pieces.decode(pieces.encode(docs, model).drop("text"), model).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
