@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gramfit.llm import (
     corpus_order,
     decontamination,
+    hard_negatives,
     language,
     packing,
     pieces,
@@ -18,6 +19,7 @@ from gramfit.llm import (
     simhash,
     substring_index,
     tokens,
+    whitening,
     wrappers,
 )
 from gramfit.sources.tables import read_table
@@ -111,3 +113,22 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def whitened_vectors(rows: DataFrame) -> DataFrame:
+    """The first eight whitened components of the whole-number vectors `x`, one row for each, and how
+    far each vector lies from the mean: its squared distance times n², exact where that fits a BIGINT."""
+    found = whitening.whiten(rows, "x", components=8)
+    exact = "decimal(38,0)"
+    apart = F.zip_with("x", "sums", lambda x, total: (F.col("n") * x - total).cast("decimal(19,0)"))
+    deviation = F.aggregate(apart, F.lit(0).cast(exact), lambda total, x: (total + x * x).cast(exact))
+    parts = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "part")
+    return found.select("vec_id", parts, "n", deviation.try_cast("bigint").alias("deviation"), "identity_error").select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error"
+    )
+
+
+def mined_negatives(rows: DataFrame) -> DataFrame:
+    """Five hard negatives for each of the five best positives of every hundredth vector `x` of whole numbers."""
+    found = hard_negatives.mine(rows.withColumn("anchor", F.col("vec_id") % 100 == 0), "x")
+    return found.withColumns({name: F.col(name).cast("bigint") for name in ("positive_score", "negative_score")})
