@@ -26,8 +26,8 @@ from gramfit.llm.tables import with_arrays, with_fields
 from gramfit.llm.tokens import packed_ids
 
 #: Words whose ids and pairs of pieces whose compatibility a Python worker remembers.
-REMEMBERED_WORDS = 400_000
-REMEMBERED_PAIRS = 400_000
+REMEMBERED_WORDS = 250_000
+REMEMBERED_PAIRS = 250_000
 #: The letter that stands for a space.
 SPACE = "▁"
 
@@ -118,7 +118,7 @@ def decode(rows: DataFrame, model: str) -> DataFrame:
     """
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = encoder(model).model
+        pieces = SentencePieceProcessor(model_file=model)  # without the encoder's tables
         for batch in batches:
             lists = (row.values for row in batch.column("ids"))
             texts = [pieces.decode(ids.to_numpy().tolist()) if ids else "" for ids in lists]
