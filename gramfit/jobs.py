@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gramfit.operators import matrix as mx
 from gramfit.operators.order import with_position
+from gramfit.operators.row_products import gram_of_rows
 from gramfit.operators.solve import STATUS_OK, solve_augmented
 from gramfit.plans import cell_fits, cells, dense, diagnostics, housing, keyed, sheets
 from gramfit.plans.wide_fits import fit_wide, solved
@@ -166,7 +167,7 @@ def random_matrix_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     # The label is appended as column n, so one sum of products over [X | y]
     # gives XᵀX and Xᵀy together.
     aug = rows.select("matrix_id", F.concat(F.col("vals"), F.array(F.col("y"))).alias("aug"))
-    gram = mx.array_gram_upper(aug, "aug", ["matrix_id"])
+    gram = gram_of_rows(aug, "aug", keys=["matrix_id"])
     fits = solve_augmented(gram, shapes.select("matrix_id", "n", F.lit(1).cast("long").alias("t")),
                            ["matrix_id"], "pinv")
     return fits.where(F.col("status") == STATUS_OK).select("matrix_id", "j", "theta")

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gramfit.operators.row_products import gram_of_rows
+
 Keys = Sequence[str]
 
 
@@ -91,13 +93,19 @@ def column_pairs(cells: DataFrame, keys: Keys = ()) -> DataFrame:
     )
 
 
+def row_vectors(cells: DataFrame, keys: Keys = ()) -> DataFrame:
+    """Each row's cells gathered once: keys, ``i``, and ``columns`` and ``values`` side by side.
+
+    Cells that lie bucketed by (keys, i) are gathered without a shuffle.
+    """
+    row = F.collect_list(F.struct(F.col("j").cast("long").alias("j"), F.col("v").cast("double").alias("v"))).alias("_row")
+    return cells.groupBy(*keys, "i").agg(row).select(
+        *keys, "i", F.col("_row.j").alias("columns"), F.col("_row.v").alias("values"))
+
+
 def gram_upper(cells: DataFrame, keys: Keys = ()) -> DataFrame:
     """Upper triangle (a ≤ b) of XᵀX: keys, ``a``, ``b``, ``g``."""
-    return (
-        column_pairs(cells, keys)
-        .groupBy(*keys, "a", "b")
-        .agg(F.sum(F.col("va") * F.col("vb")).alias("g"))
-    )
+    return gram_of_rows(row_vectors(cells, keys), "values", "columns", keys)
 
 
 def symmetric_from_upper(upper: DataFrame, keys: Keys = (), a: str = "a", b: str = "b", g: str = "g") -> DataFrame:
@@ -111,26 +119,6 @@ def symmetric_from_upper(upper: DataFrame, keys: Keys = (), a: str = "a", b: str
     return upper.select(*keys, F.inline(F.when(F.col(a) == F.col(b), same).otherwise(both)), g)
 
 
-def array_gram_upper(rows: DataFrame, values: str, keys: Keys = ()) -> DataFrame:
-    """Upper triangle (a ≤ b) of Σ vᵀv over rows holding an array ``values``: keys, ``a``, ``b``, ``g``.
-
-    Each row's products are formed inside the row, with no join, and the keyed
-    sum combines map-side, so a task ships at most n(n+1)/2 partial sums per
-    key. Rows with an empty array add nothing.
-    """
-    v = F.col("_vals")
-    last = F.size(v) - 1
-    pairs = (
-        rows.select(*keys, F.col(values).alias("_vals"))
-        .where(F.size("_vals") > 0)
-        .select(*keys, "_vals", F.explode(F.sequence(F.lit(0), last)).alias("a"))
-        .select(*keys, "_vals", "a", F.explode(F.sequence(F.col("a"), last)).alias("b"))
-    )
-    return pairs.groupBy(*keys, F.col("a").cast("long").alias("a"), F.col("b").cast("long").alias("b")).agg(
-        F.sum(F.get(v, F.col("a")) * F.get(v, F.col("b"))).alias("g")
-    )
-
-
 def gram_entries(cells: DataFrame, keys: Keys = ()) -> DataFrame:
     """The symmetric Gram matrix XᵀX, both orders, for column pairs that share a row."""
     return symmetric_from_upper(gram_upper(cells, keys), keys)

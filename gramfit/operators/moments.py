@@ -34,31 +34,11 @@ def complete_rows(df: DataFrame, features: Sequence[str], finite: bool = True) -
     return df.na.drop("any", subset=list(features))
 
 
-def moment_columns(
-    features: Sequence[str], label: str | None = None, width: Column | None = None
-) -> list[Column]:
-    """Aggregate expressions for the upper triangle of XᵀX and, with a label, Xᵀy.
-
-    With ``width`` (a per-row column), a pair (a, b) only sums rows whose width
-    covers both features; this lets groups of different widths share one scan.
-    Names are ``g_<a>_<b>`` and ``b_<a>`` with 1-based feature numbers.
-    """
+def moment_columns(features: Sequence[str]) -> list[Column]:
+    """Aggregate expressions for the upper triangle of XᵀX, named ``g_<a>_<b>`` from 1."""
     cols = [F.col(c).cast("double") for c in features]
-    out: list[Column] = []
-    for a in range(len(cols)):
-        for b in range(a, len(cols)):
-            prod = cols[a] * cols[b]
-            if width is not None:
-                prod = F.when(width >= F.lit(b + 1), prod)
-            out.append(F.sum(prod).alias(pair_name(a + 1, b + 1)))
-    if label is not None:
-        y = F.col(label).cast("double")
-        for a in range(len(cols)):
-            prod = cols[a] * y
-            if width is not None:
-                prod = F.when(width >= F.lit(a + 1), prod)
-            out.append(F.sum(prod).alias(rhs_name(a + 1)))
-    return out
+    pairs = [(a, b) for a in range(len(cols)) for b in range(a, len(cols))]
+    return [F.sum(cols[a] * cols[b]).alias(pair_name(a + 1, b + 1)) for a, b in pairs]
 
 
 def gram_wide(df: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
@@ -72,34 +52,3 @@ def xty_wide(df: DataFrame, features: Sequence[str], label: str, keys: Sequence[
     return df.groupBy(*keys).agg(
         *[F.sum(F.col(c).cast("double") * y).alias(rhs_name(a + 1)) for a, c in enumerate(features)]
     )
-
-
-def moments_to_long(
-    packed: DataFrame, n_features: int, keys: Sequence[str] = (), width: str | None = None,
-    with_rhs: bool = True,
-) -> tuple[DataFrame, DataFrame | None]:
-    """Unpack one-row-per-group moments into long ``gram`` (keys, a, b, g) and ``rhs``
-    (keys, a, t, v) tables with 0-based indices, for the solver.
-
-    With ``width``, entries beyond a group's width are dropped.
-    """
-    pairs = [(a, b) for a in range(1, n_features + 1) for b in range(a, n_features + 1)]
-    gram_items = F.array(*[
-        F.struct(F.lit(a - 1).cast("long").alias("a"), F.lit(b - 1).cast("long").alias("b"),
-                 F.col(pair_name(a, b)).alias("g"))
-        for a, b in pairs
-    ])
-    gram = packed.select(*keys, *( [width] if width else []), F.inline(gram_items))
-    if width:
-        gram = gram.where((F.col("b") < F.col(width)) & (F.col("a") < F.col(width))).drop(width)
-    rhs = None
-    if with_rhs:
-        rhs_items = F.array(*[
-            F.struct(F.lit(a - 1).cast("long").alias("a"), F.lit(0).cast("long").alias("t"),
-                     F.col(rhs_name(a)).alias("v"))
-            for a in range(1, n_features + 1)
-        ])
-        rhs = packed.select(*keys, *([width] if width else []), F.inline(rhs_items))
-        if width:
-            rhs = rhs.where(F.col("a") < F.col(width)).drop(width)
-    return gram, rhs

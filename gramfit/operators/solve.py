@@ -34,6 +34,15 @@ STATUS_NOT_FINITE = "not_finite"
 # The model declares more features than its table has columns.
 STATUS_NO_COLUMN = "no_column"
 
+#: What every solve returns for a model beside its keys.
+FIT_FIELDS = [
+    T.StructField("j", T.LongType()),
+    T.StructField("target", T.LongType()),
+    T.StructField("theta", T.DoubleType()),
+    T.StructField("rank", T.IntegerType()),
+    T.StructField("status", T.StringType()),
+]
+
 # The grouped functions below run in Python workers; shipping this module by
 # value means workers need only NumPy and pandas, not this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -207,86 +216,38 @@ def solve_augmented(
 
 def _solve_stacked(stacked: DataFrame, keys: list[str], method: str, rtol: float) -> DataFrame:
     key_fields = [stacked.schema[k] for k in keys]
-    out_schema = T.StructType(
-        [T.StructField(f.name, f.dataType, True) for f in key_fields]
-        + [
-            T.StructField("j", T.LongType(), True),
-            T.StructField("target", T.LongType(), True),
-            T.StructField("theta", T.DoubleType(), True),
-            T.StructField("rank", T.IntegerType(), True),
-            T.StructField("status", T.StringType(), True),
-        ]
-    )
+    out_schema = T.StructType([*[T.StructField(f.name, f.dataType, True) for f in key_fields], *FIT_FIELDS])
     return stacked.groupBy(*keys).applyInPandas(
         _solve_group_factory(keys, method, rtol), schema=out_schema
     )
 
 
-def _solve_packed_factory(keys: Sequence[str], n_features: int, method: str, rtol: float):
-    upper = [(a, b) for a in range(n_features) for b in range(a, n_features)]
-
-    def solve_batches(batches):
-        for pdf in batches:
-            rows = []
-            pos = {c: k for k, c in enumerate(pdf.columns)}
-            for rec in pdf.itertuples(index=False, name=None):
-                row = {c: rec[k] for c, k in pos.items()}
-                n = int(row["n"])
-                key_vals = [row[k] for k in keys]
-                if n > n_features:
-                    rows.append((*key_vals, None, None, None, 0, STATUS_NO_COLUMN))
-                    continue
-                g = np.zeros((n, n))
-                for a, b in upper:
-                    if b < n:
-                        g[a, b] = g[b, a] = row[f"g_{a + 1}_{b + 1}"]
-                rhs = np.array([[row[f"b_{a + 1}"]] for a in range(n)], dtype=np.float64).reshape(n, 1)
-                theta, rank, status = solve_dense(g, rhs, method, rtol)
-                if theta is None:
-                    rows.append((*key_vals, None, None, None, rank, status))
-                else:
-                    rows.extend((*key_vals, j, 0, float(theta[j, 0]), rank, status) for j in range(n))
-            yield pd.DataFrame(rows, columns=[*keys, "j", "target", "theta", "rank", "status"])
-
-    return solve_batches
-
-
-def solve_packed(
-    packed: DataFrame,
-    n_features: int,
-    keys: Sequence[str],
-    method: str = "pinv",
-    rtol: float = DEFAULT_RTOL,
-) -> DataFrame:
-    """Solve one model per row of packed moments, where the rows already are the models.
-
-    ``packed`` has keys, ``n`` (the width used, at most ``n_features``) and the
-    sums ``g_<a>_<b>`` (a ≤ b) and ``b_<a>`` (1-based) of a wide-moments
-    aggregate. Each row is solved where it lies, with no further shuffle, so
-    the aggregate that produced it runs exactly once. NULL sums (no rows)
-    count as 0. Returns the same columns as :func:`solve_normal_equations`
-    with a single target 0.
+def solve_labelled(moments: DataFrame, keys: Sequence[str], method: str = "pinv", rtol: float = DEFAULT_RTOL) -> DataFrame:
+    """Solve every model of the moments of [y | X].
+
+    ``moments``: keys, ``n`` (features of the model), ``a``, ``b``, ``g`` — the upper triangle, where 0 is the
+    label and k the k-th feature. Returns the same columns as :func:`solve_normal_equations` with
+    a single target 0. A model with more features than its rows have columns gets no θ.
     """
     if method not in ("inv", "pinv"):
         raise ValueError(f"method must be 'inv' or 'pinv', not {method!r}")
     keys = list(keys)
-    sums = [f"g_{a + 1}_{b + 1}" for a in range(n_features) for b in range(a, n_features)]
-    sums += [f"b_{a + 1}" for a in range(n_features)]
-    inputs = packed.select(
-        *keys, F.col("n").cast("long").alias("n"),
-        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in sums],
-    )
-    out_schema = T.StructType(
-        [T.StructField(inputs.schema[k].name, inputs.schema[k].dataType, True) for k in keys]
-        + [
-            T.StructField("j", T.LongType(), True),
-            T.StructField("target", T.LongType(), True),
-            T.StructField("theta", T.DoubleType(), True),
-            T.StructField("rank", T.IntegerType(), True),
-            T.StructField("status", T.StringType(), True),
-        ]
-    )
-    return inputs.mapInPandas(_solve_packed_factory(keys, n_features, method, rtol), schema=out_schema)
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        n, size = int(pdf["n"].iloc[0]), int(pdf["b"].max()) + 1
+        full = np.zeros((size, size))
+        full[pdf["a"], pdf["b"]] = full[pdf["b"], pdf["a"]] = pdf["g"]
+        theta, rank, status = (None, 0, STATUS_NO_COLUMN) if size <= n else solve_dense(full[1:, 1:], full[1:, :1], method, rtol)
+        found = range(n) if theta is not None else [None]
+        out = pd.DataFrame({"j": pd.array(found, "Int64"), "target": pd.array([j if j is None else 0 for j in found], "Int64")})
+        out["theta"] = theta[:, 0] if theta is not None else np.nan
+        out["rank"], out["status"] = rank, status
+        for place, key in enumerate(keys):
+            out.insert(place, key, pdf[key].iloc[0])
+        return out
+
+    fits = moments.groupBy(*keys, "n").applyInPandas(solve, T.StructType([*[moments.schema[k] for k in keys], *FIT_FIELDS]))
+    return fits.withColumn("theta", F.when(F.col("j").isNotNull(), F.col("theta")))
 
 
 def _rank_group_factory(keys: Sequence[str], rtol: float):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gramfit.functions import is_finite
 from gramfit.operators import matrix as mx
+from gramfit.operators.row_products import gram_of_rows
 from gramfit.operators.solve import STATUS_OK, solve_augmented
 
 REASON_NULL_LIST = "null_list"
@@ -70,7 +71,7 @@ def dense_gram(current: DataFrame, matrices: DataFrame) -> DataFrame:
     sums per matrix.
     """
     rows = good_rows(current, matrices)
-    return mx.symmetric_from_upper(mx.array_gram_upper(rows, "vals", ["matrix_id"]), ["matrix_id"])
+    return mx.symmetric_from_upper(gram_of_rows(rows, "vals", keys=["matrix_id"]), ["matrix_id"])
 
 
 def dense_rows_fit(rows: DataFrame, matrices: DataFrame, target_rows: DataFrame, targets: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ def dense_rows_fit(rows: DataFrame, matrices: DataFrame, target_rows: DataFrame,
     y = good_rows(dense_rows_current(as_rows), widths).select(F.col("matrix_id").alias("target_id"), "i", F.col("vals").alias("_y"))
     x = good_rows(dense_rows_current(rows), matrices).select("matrix_id", "i", "vals")
     both = y.join(owner, "target_id").join(x, ["matrix_id", "i"]).select("target_id", F.concat("vals", "_y").alias("vals"))
-    gram = mx.array_gram_upper(both, "vals", ["target_id"])
+    gram = gram_of_rows(both, "vals", keys=["target_id"])
     shapes = targets.select("target_id", "matrix_id", F.col("n_cols").cast("long").alias("t")).join(
         matrices.select("matrix_id", F.col("n_cols").cast("long").alias("n")), "matrix_id"
     )

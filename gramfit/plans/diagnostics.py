@@ -9,19 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gramfit.operators.moments import moment_columns, moments_to_long
 from gramfit.operators.solve import STATUS_OK, solve_normal_equations
 from gramfit.plans import cell_fits
-from gramfit.plans.keyed import feature_columns, fit_rows, label_current, usable_rows, with_fitted
-from gramfit.plans.wide_fits import fit_wide, solved
+from gramfit.plans.keyed import feature_columns, fit_rows, gram_of_used_features, label_current, usable_rows, with_fitted
+from gramfit.plans.wide_fits import fit_moments, fit_wide, labelled_moments, merged, solved
 
 KEY = ["dataset_id"]
 #: A residual sum of squares at or below this share of the sum of y² is rounding, and given as 0.
 ROUNDING = 1e-9
 
 
-def _theta(rows: DataFrame, method: str = "pinv", keys: list[str] = KEY) -> DataFrame:
-    return solved(fit_wide(rows, feature_columns(rows), "y", keys, width="n", method=method), keys)
+def _theta(rows: DataFrame, method: str = "pinv") -> DataFrame:
+    return solved(fit_wide(rows, feature_columns(rows), "y", KEY, width="n", method=method), KEY)
 
 
 def _rss_without_rounding() -> Column:
@@ -41,9 +40,7 @@ def _inverse_gram(rows: DataFrame, datasets: DataFrame, method: str) -> DataFram
 
     It is the solution of XᵀX Z = I, so rank is decided as in the fits.
     """
-    names = feature_columns(rows)
-    packed = rows.groupBy(*KEY).agg(*moment_columns(names, None, F.col("n")), F.max("n").alias("_w"))
-    gram, _ = moments_to_long(packed, len(names), KEY, "_w", with_rhs=False)
+    gram = gram_of_used_features(rows)
     shapes = datasets.select(*KEY, F.col("n_features").cast("long").alias("n"), F.col("n_features").cast("long").alias("t"))
     identity = shapes.where("n > 0").select(*KEY, F.explode(F.expr("sequence(0, n - 1)")).alias("a")).select("*", F.col("a").alias("t"), F.lit(1.0).alias("v"))
     inverse = solve_normal_equations(gram, identity, shapes, KEY, method=method)
@@ -97,13 +94,15 @@ def row_leverage(features: DataFrame, labels: DataFrame, datasets: DataFrame) ->
 def cross_validated_fit(features: DataFrame, labels: DataFrame, datasets: DataFrame, folds: int = 5) -> DataFrame:
     """Error of each dataset's model on rows it was not fitted on: dataset_id, fold, n_train, n_test, rmse.
 
-    A row belongs to fold row_id mod ``folds``. It is sent to the fits of all other folds, where
-    only sums of products are kept of it before the shuffle.
+    A row belongs to fold row_id mod ``folds``. Its products are summed once, in its own fold. The moments
+    of the rows that a fold's model is fitted on are the sums of all other folds' moments.
     """
     keys = [*KEY, "fold"]
     rows = fit_rows(features, labels, datasets).withColumn("fold", F.pmod("row_id", F.lit(folds)).cast("int"))
     others = F.filter(F.sequence(F.lit(0), F.lit(folds - 1)), lambda fold: fold != F.col("fold"))
-    theta = _theta(rows.withColumn("fold", F.explode(others)), keys=keys)
+    names = feature_columns(rows)
+    moments = labelled_moments(rows, names, "y", keys, width="n").withColumn("fold", F.explode(others))
+    theta = solved(fit_moments(merged(moments, keys), names, keys), keys)
     sums = _sums(with_fitted(rows, theta, keys), keys)
     return sums.select(
         *keys,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gramfit.functions import is_finite
 from gramfit.operators.matrix import symmetric_from_upper
-from gramfit.operators.moments import moment_columns, moments_to_long
+from gramfit.operators.row_products import gram_of_rows
 from gramfit.plans.wide_fits import fit_wide, solved
 
 LABEL_COLUMNS = ["row_id", "y", "labeled_at", "source"]
@@ -118,14 +118,14 @@ def usable_rows(rows: DataFrame, datasets: DataFrame) -> DataFrame:
 
 def gram_wide_long(features: DataFrame, datasets: DataFrame) -> DataFrame:
     """Upper triangle of XᵀX per dataset over usable rows: dataset_id, a, b (1-based), g."""
-    rows = usable_rows(features, datasets)
-    packed = rows.groupBy("dataset_id").agg(
-        *moment_columns(feature_columns(features), None, F.col("n")), F.max("n").alias("_w"), F.count(F.lit(1)).alias("_rows")
-    ).where(F.col("_rows") > 0)
-    gram, _ = moments_to_long(packed, len(feature_columns(features)), ["dataset_id"], "_w", with_rhs=False)
-    return gram.select(
-        "dataset_id", (F.col("a") + 1).cast("int").alias("a"), (F.col("b") + 1).cast("int").alias("b"), "g"
-    )
+    gram = gram_of_used_features(usable_rows(features, datasets))
+    return gram.select("dataset_id", (F.col("a") + 1).cast("int").alias("a"), (F.col("b") + 1).cast("int").alias("b"), "g")
+
+
+def gram_of_used_features(rows: DataFrame) -> DataFrame:
+    """Upper triangle of XᵀX per dataset, from rows with ``n`` used features: dataset_id, a, b (from 0), g."""
+    used = F.slice(F.array(*[F.col(c).cast("double") for c in feature_columns(rows)]), F.lit(1), F.col("n").cast("int"))
+    return gram_of_rows(rows.select("dataset_id", used.alias("x")), "x", keys=["dataset_id"])
 
 
 def gram_wide_full(features: DataFrame, datasets: DataFrame) -> DataFrame:

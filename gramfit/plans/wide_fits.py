@@ -1,8 +1,11 @@
-"""Least squares on wide tables: one scan for XᵀX and Xᵀy, then the small solve.
+"""Least squares on wide tables: one scan for the sums of products, then the small solve.
 
-Rows with a missing or non-finite selected value are dropped before summing,
-so every sum covers the same rows. Groups (``keys``) may have different
-widths: with ``width``, group g uses only its first ``width`` features.
+The moments of [y | X] are a table of their own (keys, ``n``, ``a``, ``b``, ``g``; 0 is the label, k the k-th
+feature). Moments of disjoint rows add up, so they can be stored for each day or fold and summed later
+(:func:`merged`) instead of reading the rows again.
+
+Rows with a missing or non-finite selected value must be dropped before. Groups (``keys``) may have
+different widths: with ``width``, group g uses only its first ``width`` features.
 """
 
 from __future__ import annotations
@@ -12,24 +15,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gramfit.operators.moments import moment_columns
-from gramfit.operators.solve import STATUS_OK, solve_packed
+from gramfit.operators.row_products import gram_of_rows
+from gramfit.operators.solve import STATUS_OK, solve_labelled
+from gramfit.operators.tall_qr import solve_by_qr
 
-_MODEL = "_model"
 
+def labelled_rows(df: DataFrame, features: Sequence[str], label: str, keys: Sequence[str], width: str | None) -> DataFrame:
+    """keys, ``n`` and ``values``: the label and then the features that the row's group uses."""
+    n = F.col(width).cast("long") if width else F.lit(len(features)).cast("long")
+    x = F.array(*[F.col(c).cast("double") for c in features]).cast("array<double>")
+    return df.select(*keys, n.alias("n"), F.concat(F.array(F.col(label).cast("double")), F.slice(x, F.lit(1), n.cast("int"))).alias("values"))
 
-def wide_moments(
-    df: DataFrame, features: Sequence[str], label: str, keys: Sequence[str] = (), width: str | None = None,
-) -> DataFrame:
-    """One row per group: packed ``g_<a>_<b>`` and ``b_<a>`` sums, ``n`` and the row count."""
-    w = F.col(width) if width else None
-    aggs = moment_columns(features, label, w) + [F.count(F.lit(1)).alias("_rows")]
-    if width:
-        aggs.append(F.max(width).alias("n"))
-    out = df.groupBy(*keys).agg(*aggs)
-    if not width:
-        out = out.withColumn("n", F.lit(len(features)).cast("long"))
-    return out
+
+def labelled_moments(df: DataFrame, features: Sequence[str], label: str, keys: Sequence[str] = (), width: str | None = None) -> DataFrame:
+    """Sums of products of [y | X] per group: keys, ``n``, ``a``, ``b``, ``g`` with a ≤ b."""
+    return gram_of_rows(labelled_rows(df, features, label, keys, width), "values", keys=[*keys, "n"])
+
+
+def merged(moments: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Moments of more rows from those of parts, which may have further key columns."""
+    return moments.groupBy(*keys, "n", "a", "b").agg(F.sum("g").alias("g"))
+
+
+def fit_moments(moments: DataFrame, features: Sequence[str], keys: Sequence[str] = (), method: str = "pinv") -> DataFrame:
+    """Fit each group from its moments; returns what :func:`fit_wide` returns."""
+    return named(solve_labelled(moments, keys, method), features, keys)
 
 
 def fit_wide(
@@ -42,19 +52,20 @@ def fit_wide(
 ) -> DataFrame:
     """Fit ``label`` on ``features`` per group of ``keys``, no intercept.
 
-    ``df`` must already hold only the rows to fit. Returns keys, ``j``
-    (0-based), ``feature``, ``theta``, ``rank`` and ``status``; a group with no
-    rows gives no rows, an unsolvable group one row with NULL θ.
+    ``df`` must already hold only the rows to fit. Returns keys, ``j`` (0-based), ``feature``, ``theta``,
+    ``rank`` and ``status``; a group with no rows gives no rows, an unsolvable group one row with NULL θ.
+
+    ``method`` "inv" and "pinv" solve the normal equations. "qr" factors the rows themselves: it finds
+    the coefficients of nearly dependent features, which XᵀX loses to rounding, and costs more.
     """
-    keys = list(keys)
-    model_keys = keys or [_MODEL]
-    base = df if keys else df.withColumn(_MODEL, F.lit(0))
-    packed = wide_moments(base, features, label, model_keys, width).where(F.col("_rows") > 0)
-    fits = solve_packed(packed, len(features), model_keys, method=method)
-    names = F.element_at(F.array(*[F.lit(f) for f in features]), (F.col("j") + 1).cast("int"))
-    out = fits.select(*model_keys, "j", F.when(F.col("j").isNotNull(), names).alias("feature"),
-                      "theta", "rank", "status")
-    return out if keys else out.drop(_MODEL)
+    if method == "qr":
+        return named(solve_by_qr(labelled_rows(df, features, label, keys, width), keys), features, keys)
+    return fit_moments(labelled_moments(df, features, label, keys, width), features, keys, method)
+
+
+def named(fits: DataFrame, features: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    names = F.get(F.array(*[F.lit(f) for f in features]), F.col("j").cast("int"))
+    return fits.select(*keys, "j", names.alias("feature"), "theta", "rank", "status")
 
 
 def solved(fits: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
