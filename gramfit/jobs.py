@@ -4,10 +4,15 @@ Each function takes a Spark session and the folder holding the tables
 (``<data_dir>/<table>.parquet``) and returns a lazy DataFrame; nothing runs
 until the caller writes or collects it. The functions compose the table-level
 plans of :mod:`gramfit.plans`.
+
+Jobs on matrix cells clean the raw deliveries first. With ``cell_table``, the name of a table that
+:func:`publish_cells` wrote, they read the clean cells from there.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +23,7 @@ from gramfit.operators.solve import STATUS_OK, solve_augmented
 from gramfit.plans import cell_fits, cells, dense, diagnostics, housing, keyed, sheets
 from gramfit.plans.wide_fits import fit_wide, solved
 from gramfit.sources.generated import random_cells, random_rows
+from gramfit.sources.named import publish
 from gramfit.sources.tables import read_table
 from gramfit.sources.text import read_lines
 from gramfit.sources.written import saved
@@ -26,7 +32,9 @@ RANDOM_SEED = 42
 GROUP_BLOCK_ROWS = 128
 
 
-def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def _clean(spark: SparkSession, data_dir: str, cell_table: str | None = None) -> DataFrame:
+    if cell_table:
+        return spark.table(cell_table)
     return cells.clean_cells(read_table(spark, data_dir, "matrix_cells"))
 
 
@@ -41,6 +49,26 @@ def cells_ingest_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved(_clean(spark, data_dir))
 
 
+def publish_cells(spark: SparkSession, data_dir: str, name: str, buckets: int = 200) -> DataFrame:
+    """Write the clean entry table under a name, bucketed by matrix row: sums over rows read it without a shuffle."""
+    return publish(_clean(spark, data_dir), name, ["matrix_id", "i"], buckets)
+
+
+def publish_tables(spark: SparkSession, data_dir: str, cells: str = "clean_cells", survey: str = "housing_rows",
+                   labels: str = "current_labels", products: str = "matrix_products", buckets: int = 200) -> DataFrame:
+    """Publish the cleaned tables and the matrix products, each under the given name, and describe what is there."""
+    publish_cells(spark, data_dir, cells, buckets)
+    publish(housing.parse_lines(_lines(spark, data_dir)), survey)
+    publish(keyed.label_current(_labels(spark, data_dir)), labels)
+    publish(cell_fits.operand_multiply(_clean(spark, data_dir, cells), _matrices(spark, data_dir)), products)
+    described = [
+        spark.table(name).agg(F.count("*").alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count", F.array(*map(F.lit, spark.table(name).columns)).alias("column_names"))
+        for name in (cells, survey, labels, products)
+    ]
+    return reduce(DataFrame.unionByName, described)
+
+
 def cells_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct rejected cell rows with their reason."""
     return cells.quarantine_cells(read_table(spark, data_dir, "matrix_cells"))
@@ -53,111 +81,111 @@ def cells_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- entry-table operators -------------------------------------------------
 
-def matrix_transpose(spark: SparkSession, data_dir: str) -> DataFrame:
+def matrix_transpose(spark: SparkSession, data_dir: str, cell_table: str | None = None) -> DataFrame:
     """Every stored matrix transposed."""
-    return mx.transpose(_clean(spark, data_dir), ["matrix_id"])
+    return mx.transpose(_clean(spark, data_dir, cell_table), ["matrix_id"])
 
 
-def matrix_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+def matrix_shape(spark: SparkSession, data_dir: str, cell_table: str | None = None) -> DataFrame:
     """Height, width and cell count of each stored matrix beside its declared width."""
-    return cell_fits.catalog_shape(_clean(spark, data_dir), _matrices(spark, data_dir))
+    return cell_fits.catalog_shape(_clean(spark, data_dir, cell_table), _matrices(spark, data_dir))
 
 
-def sorted_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def sorted_entries(spark: SparkSession, data_dir: str, cell_table: str | None = None) -> DataFrame:
     """Clean cells with their 0-based position in (matrix_id, i, j) order."""
-    return with_position(_clean(spark, data_dir), ["matrix_id", "i", "j"], "pos")
+    return with_position(_clean(spark, data_dir, cell_table), ["matrix_id", "i", "j"], "pos")
 
 
-def group_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_by_column(spark: SparkSession, data_dir: str, cell_table: str | None = None) -> DataFrame:
     """Each column's cells in sorted blocks of 128 rows."""
-    return mx.group_by_column(_clean(spark, data_dir), ["matrix_id"], GROUP_BLOCK_ROWS)
+    return mx.group_by_column(_clean(spark, data_dir, cell_table), ["matrix_id"], GROUP_BLOCK_ROWS)
 
 
-def column_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_pairs(spark: SparkSession, data_dir: str, cell_table: str | None = None) -> DataFrame:
     """Same-row cell pairs (a ≤ b) of every design matrix."""
-    return cell_fits.design_column_pairs(_clean(spark, data_dir), _matrices(spark, data_dir))
+    return cell_fits.design_column_pairs(_clean(spark, data_dir, cell_table), _matrices(spark, data_dir))
 
 
-def gram_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def gram_entries(spark: SparkSession, data_dir: str, cell_table: str | None = None) -> DataFrame:
     """XᵀX of every design matrix from its cells."""
-    return cell_fits.design_gram(_clean(spark, data_dir), _matrices(spark, data_dir))
+    return cell_fits.design_gram(_clean(spark, data_dir, cell_table), _matrices(spark, data_dir))
 
 
-def align_entries_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def align_entries_labels(spark: SparkSession, data_dir: str, cell_table: str | None = None) -> DataFrame:
     """Design cells paired with their row's first target value."""
-    return cell_fits.design_targets_aligned(_clean(spark, data_dir), _matrices(spark, data_dir))
+    return cell_fits.design_targets_aligned(_clean(spark, data_dir, cell_table), _matrices(spark, data_dir))
 
 
-def xty_vector(spark: SparkSession, data_dir: str) -> DataFrame:
+def xty_vector(spark: SparkSession, data_dir: str, cell_table: str | None = None) -> DataFrame:
     """Xᵀy against each design's first target column."""
-    return cell_fits.design_xty_vector(_clean(spark, data_dir), _matrices(spark, data_dir))
+    return cell_fits.design_xty_vector(_clean(spark, data_dir, cell_table), _matrices(spark, data_dir))
 
 
-def xty_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def xty_matrix(spark: SparkSession, data_dir: str, cell_table: str | None = None) -> DataFrame:
     """XᵀY against all target columns."""
-    return cell_fits.design_xty_matrix(_clean(spark, data_dir), _matrices(spark, data_dir))
+    return cell_fits.design_xty_matrix(_clean(spark, data_dir, cell_table), _matrices(spark, data_dir))
 
 
-def partial_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def partial_products(spark: SparkSession, data_dir: str, cell_table: str | None = None) -> DataFrame:
     """Matching cell pairs of each left operand and its right operand, unsummed."""
-    return cell_fits.operand_products(_clean(spark, data_dir), _matrices(spark, data_dir))
+    return cell_fits.operand_products(_clean(spark, data_dir, cell_table), _matrices(spark, data_dir))
 
 
-def matrix_multiply(spark: SparkSession, data_dir: str) -> DataFrame:
+def matrix_multiply(spark: SparkSession, data_dir: str, cell_table: str | None = None) -> DataFrame:
     """Write the product of each left operand with its right operand."""
-    return saved(cell_fits.operand_multiply(_clean(spark, data_dir), _matrices(spark, data_dir)))
+    return saved(cell_fits.operand_multiply(_clean(spark, data_dir, cell_table), _matrices(spark, data_dir)))
 
 
-def row_gram(spark: SparkSession, data_dir: str) -> DataFrame:
+def row_gram(spark: SparkSession, data_dir: str, cell_table: str | None = None) -> DataFrame:
     """X·Xᵀ of each left operand."""
-    return cell_fits.operand_row_gram(_clean(spark, data_dir), _matrices(spark, data_dir))
+    return cell_fits.operand_row_gram(_clean(spark, data_dir, cell_table), _matrices(spark, data_dir))
 
 
 # ---- fits on cells -----------------------------------------------------------
 
-def ols_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def ols_entries(spark: SparkSession, data_dir: str, cell_table: str | None = None) -> DataFrame:
     """Inverse fit of every design against its targets; singular designs give no rows."""
-    return cell_fits.ols_entries(_clean(spark, data_dir), _matrices(spark, data_dir))
+    return cell_fits.ols_entries(_clean(spark, data_dir, cell_table), _matrices(spark, data_dir))
 
 
-def ols_entries_pinv(spark: SparkSession, data_dir: str) -> DataFrame:
+def ols_entries_pinv(spark: SparkSession, data_dir: str, cell_table: str | None = None) -> DataFrame:
     """Minimum-norm fit of every design against its targets."""
-    return cell_fits.ols_entries_pinv(_clean(spark, data_dir), _matrices(spark, data_dir))
+    return cell_fits.ols_entries_pinv(_clean(spark, data_dir, cell_table), _matrices(spark, data_dir))
 
 
-def failed_design_fits(spark: SparkSession, data_dir: str) -> DataFrame:
+def failed_design_fits(spark: SparkSession, data_dir: str, cell_table: str | None = None) -> DataFrame:
     """Designs the inverse fit cannot solve, with their rank and status."""
-    fits = cell_fits.fit_designs(_clean(spark, data_dir), _matrices(spark, data_dir), "inv")
+    fits = cell_fits.fit_designs(_clean(spark, data_dir, cell_table), _matrices(spark, data_dir), "inv")
     return cell_fits.failed_designs(fits)
 
 
-def fit_rank_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_rank_report(spark: SparkSession, data_dir: str, cell_table: str | None = None) -> DataFrame:
     """Per design: rows used, empty columns and numerical rank."""
-    return cell_fits.fit_rank_report(_clean(spark, data_dir), _matrices(spark, data_dir))
+    return cell_fits.fit_rank_report(_clean(spark, data_dir, cell_table), _matrices(spark, data_dir))
 
 
-def literal_cells_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def literal_cells_fit(spark: SparkSession, data_dir: str, cell_table: str | None = None) -> DataFrame:
     """Inverse fit of the two-column designs, missing labels counting as zero."""
-    return cell_fits.literal_cells_fit(_clean(spark, data_dir), _matrices(spark, data_dir))
+    return cell_fits.literal_cells_fit(_clean(spark, data_dir, cell_table), _matrices(spark, data_dir))
 
 
-def _design_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = _clean(spark, data_dir)
+def _design_shapes(spark: SparkSession, data_dir: str, cell_table: str | None = None) -> DataFrame:
+    clean = _clean(spark, data_dir, cell_table)
     matrices = _matrices(spark, data_dir)
     design = matrices.where(F.col("role") == "design").select("matrix_id", F.col("n_cols").cast("long").alias("n"))
     heights = clean.groupBy("matrix_id").agg((F.max("i") + 1).alias("m"))
     return design.join(heights, "matrix_id", "inner")
 
 
-def random_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def random_matrix(spark: SparkSession, data_dir: str, cell_table: str | None = None) -> DataFrame:
     """Seeded uniform stand-in cells with the shape of each design matrix."""
-    return random_cells(_design_shapes(spark, data_dir), RANDOM_SEED)
+    return random_cells(_design_shapes(spark, data_dir, cell_table), RANDOM_SEED)
 
 
-def random_matrix_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def random_matrix_fit(spark: SparkSession, data_dir: str, cell_table: str | None = None) -> DataFrame:
     """Minimum-norm fit of y = Σ (j+1)·X[:, j] on each design's stand-in; θ should be 1..n."""
     # One row per design, used twice: written, so that the cells are cleaned once.
-    shapes = saved(_design_shapes(spark, data_dir))
+    shapes = saved(_design_shapes(spark, data_dir, cell_table))
     rows = random_rows(shapes, RANDOM_SEED)
     rows = rows.withColumn(
         "y", F.aggregate(F.zip_with(F.col("vals"), F.sequence(F.lit(1), F.size("vals")),
@@ -453,16 +481,16 @@ def cross_validated_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.cross_validated_fit(*_keyed_tables(spark, data_dir))
 
 
-def ols_entries_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+def ols_entries_residuals(spark: SparkSession, data_dir: str, cell_table: str | None = None) -> DataFrame:
     """Fitted value and residual of every row and target of each design."""
-    return diagnostics.ols_entries_residuals(_clean(spark, data_dir), _matrices(spark, data_dir))
+    return diagnostics.ols_entries_residuals(_clean(spark, data_dir, cell_table), _matrices(spark, data_dir))
 
 
-def fit_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_diagnostics(spark: SparkSession, data_dir: str, cell_table: str | None = None) -> DataFrame:
     """Goodness of fit of every model: designs, datasets and the survey table."""
     survey = housing.parse_lines(_lines(spark, data_dir))
     return (
-        diagnostics.cell_goodness(_clean(spark, data_dir), _matrices(spark, data_dir))
+        diagnostics.cell_goodness(_clean(spark, data_dir, cell_table), _matrices(spark, data_dir))
         .unionByName(diagnostics.keyed_goodness(*_keyed_tables(spark, data_dir)))
         .unionByName(diagnostics.wide_goodness(survey, housing.FEATURES, "label"))
     )

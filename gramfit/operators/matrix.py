@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gramfit.operators.row_products import gram_of_rows
+from gramfit.operators.tile_products import multiply_by_transpose, multiply_tiles
 
 Keys = Sequence[str]
 
@@ -52,30 +53,21 @@ def matrix_shape(cells: DataFrame, keys: Keys = ()) -> DataFrame:
     )
 
 
-def partial_products(left: DataFrame, right: DataFrame, keys: Keys = (), row_blocks: int = 1) -> DataFrame:
+def partial_products(left: DataFrame, right: DataFrame, keys: Keys = ()) -> DataFrame:
     """Every pair of a left cell (i, k) and a right cell (k, j), with their product.
 
-    An inner equi-join on the inner index k; returns keys, ``i``, ``k``, ``j``, ``p``.
-    A tall left matrix has few inner indices and many cells for each: with
-    ``row_blocks`` its rows are split into so many blocks, and each gets a copy
-    of the right matrix.
+    An inner equi-join on the inner index k, each side sent once; returns keys, ``i``, ``k``, ``j``, ``p``.
     """
-    blocks = F.sequence(F.lit(0).cast("long"), F.lit(row_blocks - 1).cast("long"))
-    lhs = left.select(*keys, "i", F.col("j").alias("k"), F.col("v").alias("_lv"),
-                      F.pmod("i", F.lit(row_blocks).cast("long")).alias("_block"))
-    rhs = right.select(*keys, F.col("i").alias("k"), "j", F.col("v").alias("_rv"), F.explode(blocks).alias("_block"))
-    return lhs.join(rhs, [*keys, "k", "_block"], "inner").select(
+    lhs = left.select(*keys, "i", F.col("j").alias("k"), F.col("v").alias("_lv"))
+    rhs = right.select(*keys, F.col("i").alias("k"), "j", F.col("v").alias("_rv"))
+    return lhs.join(rhs, [*keys, "k"], "inner").select(
         *keys, "i", "k", "j", (F.col("_lv") * F.col("_rv")).alias("p")
     )
 
 
-def matrix_multiply(left: DataFrame, right: DataFrame, keys: Keys = (), row_blocks: int = 1) -> DataFrame:
-    """C = L·R as cells: the partial products summed per (i, j), map-side combined."""
-    return (
-        partial_products(left, right, keys, row_blocks)
-        .groupBy(*keys, "i", "j")
-        .agg(F.sum("p").alias("v"))
-    )
+def matrix_multiply(left: DataFrame, right: DataFrame, keys: Keys = ()) -> DataFrame:
+    """C = L·R as cells, multiplied tile by tile. Both operands are read more than once: give written tables."""
+    return multiply_tiles(left, right, keys)
 
 
 def column_pairs(cells: DataFrame, keys: Keys = ()) -> DataFrame:
@@ -124,23 +116,9 @@ def gram_entries(cells: DataFrame, keys: Keys = ()) -> DataFrame:
     return symmetric_from_upper(gram_upper(cells, keys), keys)
 
 
-def row_gram(cells: DataFrame, keys: Keys = (), row_blocks: int = 1) -> DataFrame:
-    """X·Xᵀ: keys, ``r``, ``s``, ``v`` for row pairs that share a column, both orders.
-
-    Rows are split into ``row_blocks`` blocks, and each pair of blocks is joined
-    on its own, so the pairs of one column spread over many tasks.
-    """
-    block, last = F.pmod("i", F.lit(row_blocks).cast("long")), F.lit(row_blocks - 1).cast("long")
-    lhs = cells.select(*keys, "j", F.col("i").alias("r"), F.col("v").alias("_rv"), block.alias("_p"),
-                       F.explode(F.sequence(block, last)).alias("_q"))
-    rhs = cells.select(*keys, "j", F.col("i").alias("s"), F.col("v").alias("_sv"), block.alias("_q"),
-                       F.explode(F.sequence(F.lit(0).cast("long"), block)).alias("_p"))
-    once = (
-        lhs.join(rhs, [*keys, "j", "_p", "_q"], "inner")
-        .where((F.col("_p") < F.col("_q")) | (F.col("r") <= F.col("s")))
-        .groupBy(*keys, "r", "s")
-        .agg(F.sum(F.col("_rv") * F.col("_sv")).alias("v"))
-    )
+def row_gram(cells: DataFrame, keys: Keys = ()) -> DataFrame:
+    """X·Xᵀ: keys, ``r``, ``s``, ``v`` for row pairs that share a column, both orders."""
+    once = multiply_by_transpose(cells, keys).withColumnsRenamed({"i": "r", "j": "s"})
     return symmetric_from_upper(once, keys, "r", "s", "v")
 
 

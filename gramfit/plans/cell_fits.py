@@ -18,10 +18,9 @@ from gramfit.plans.cells import (
     design_target_pairs,
     left_right_pairs,
 )
+from gramfit.sources.written import saved
 
 KEY = ["matrix_id"]
-#: Left operands are tall and narrow; their rows are multiplied in so many blocks.
-ROW_BLOCKS = 32
 
 
 def augmented_cells(clean: DataFrame, matrices: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -153,13 +152,18 @@ def design_and_target_cells(clean: DataFrame, matrices: DataFrame,
     return _side(tagged, "x"), _side(tagged, "y")
 
 
-def left_and_right_cells(clean: DataFrame, matrices: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(cells of every left operand with a partner, cells of its right operand keyed by the left)."""
+def left_and_right_cells(clean: DataFrame, matrices: DataFrame, written: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(cells of every left operand with a partner, cells of its right operand keyed by the left).
+
+    With ``written`` they come from a written table, for jobs that read them several times.
+    """
     pairs = left_right_pairs(matrices)
     maps = pairs.select(F.col("left_id").alias("_src"), F.col("left_id").alias("owner"),
                         F.lit("l").alias("side")).unionByName(
         pairs.select(F.col("right_id").alias("_src"), F.col("left_id").alias("owner"), F.lit("r").alias("side")))
     tagged = _tagged(clean, maps)
+    if written:
+        tagged = saved(tagged)
     return _side(tagged, "l"), _side(tagged, "r")
 
 
@@ -194,21 +198,21 @@ def design_xty_matrix(clean: DataFrame, matrices: DataFrame) -> DataFrame:
 def operand_products(clean: DataFrame, matrices: DataFrame) -> DataFrame:
     """Partial products of each left operand with its right operand."""
     left, right = left_and_right_cells(clean, matrices)
-    out = mx.partial_products(left, right, KEY, ROW_BLOCKS)
+    out = mx.partial_products(left, right, KEY)
     return out.withColumnRenamed("matrix_id", "left_id")
 
 
 def operand_multiply(clean: DataFrame, matrices: DataFrame) -> DataFrame:
     """L·R for each left operand L and its right operand R: left_id, i, j, v."""
-    left, right = left_and_right_cells(clean, matrices)
-    out = mx.matrix_multiply(left, right, KEY, ROW_BLOCKS)
+    left, right = left_and_right_cells(clean, matrices, written=True)
+    out = mx.matrix_multiply(left, right, KEY)
     return out.withColumnRenamed("matrix_id", "left_id")
 
 
 def operand_row_gram(clean: DataFrame, matrices: DataFrame) -> DataFrame:
     """X·Xᵀ of each left operand: matrix_id, r, s, v."""
     ids = matrices.where(F.col("role") == "left").select("matrix_id")
-    return mx.row_gram(clean.join(ids, "matrix_id", "left_semi"), KEY, ROW_BLOCKS)
+    return mx.row_gram(saved(clean.join(ids, "matrix_id", "left_semi")), KEY)
 
 
 def catalog_shape(clean: DataFrame, matrices: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gramfit.operators import matrix as mx
+from gramfit.operators import tile_products
 from gramfit.operators.moments import complete_rows, gram_wide, xty_wide
 from gramfit.operators.solve import solve_dense
 from gramfit.plans.wide_fits import fit_wide, solved
@@ -69,7 +70,7 @@ def test_cells_golden_products(spark):
 
 
 @pytest.mark.parametrize("partitions", [1, 5])
-def test_products_match_numpy(spark, partitions):
+def test_products_match_numpy(spark, partitions, monkeypatch):
     rng = np.random.default_rng(7)
     a = rng.normal(size=(23, 6)) * (rng.random((23, 6)) < 0.6)
     b = rng.normal(size=(6, 4)) * (rng.random((6, 4)) < 0.7)
@@ -81,9 +82,10 @@ def test_products_match_numpy(spark, partitions):
                                (a @ b).T, atol=1e-12)
     np.testing.assert_array_equal(dense(mx.transpose(mx.transpose(la)), (23, 6)), a)
     np.testing.assert_allclose(dense(mx.gram_entries(la), (6, 6), "a", "b", "g"), a.T @ a, atol=1e-12)
-    for blocks in (1, 4):
-        np.testing.assert_allclose(dense(mx.matrix_multiply(la, lb, row_blocks=blocks), (23, 4)), a @ b, atol=1e-12)
-        np.testing.assert_allclose(dense(mx.row_gram(la, row_blocks=blocks), (23, 23), "r", "s"), a @ a.T, atol=1e-12)
+    for side in (1024, 4):
+        monkeypatch.setattr(tile_products, "SIDE", side)
+        np.testing.assert_allclose(dense(mx.matrix_multiply(la, lb), (23, 4)), a @ b, atol=1e-12)
+        np.testing.assert_allclose(dense(mx.row_gram(la), (23, 23), "r", "s"), a @ a.T, atol=1e-12)
     upper = mx.gram_upper(la).collect()
     assert all(r["a"] <= r["b"] for r in upper)
 
