@@ -54,17 +54,17 @@ def publish_cells(spark: SparkSession, data_dir: str, name: str, buckets: int =
     return publish(_clean(spark, data_dir), name, ["matrix_id", "i"], buckets)
 
 
-def publish_tables(spark: SparkSession, data_dir: str, cells: str = "clean_cells", survey: str = "housing_rows",
+def publish_tables(spark: SparkSession, data_dir: str, cell_table: str = "clean_cells", survey: str = "housing_rows",
                    labels: str = "current_labels", products: str = "matrix_products", buckets: int = 200) -> DataFrame:
     """Publish the cleaned tables and the matrix products, each under the given name, and describe what is there."""
-    publish_cells(spark, data_dir, cells, buckets)
+    publish_cells(spark, data_dir, cell_table, buckets)
     publish(housing.parse_lines(_lines(spark, data_dir)), survey)
     publish(keyed.label_current(_labels(spark, data_dir)), labels)
-    publish(cell_fits.operand_multiply(_clean(spark, data_dir, cells), _matrices(spark, data_dir)), products)
+    publish(cell_fits.operand_multiply(_clean(spark, data_dir, cell_table), _matrices(spark, data_dir)), products)
     described = [
         spark.table(name).agg(F.count("*").alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count", F.array(*map(F.lit, spark.table(name).columns)).alias("column_names"))
-        for name in (cells, survey, labels, products)
+        for name in (cell_table, survey, labels, products)
     ]
     return reduce(DataFrame.unionByName, described)
 
@@ -164,6 +164,11 @@ def fit_rank_report(spark: SparkSession, data_dir: str, cell_table: str | None =
     return cell_fits.fit_rank_report(_clean(spark, data_dir, cell_table), _matrices(spark, data_dir))
 
 
+def collinear_columns(spark: SparkSession, data_dir: str, cell_table: str | None = None) -> DataFrame:
+    """The columns that make a design's fit fail or its coefficients unreliable."""
+    return cell_fits.collinear_columns(_clean(spark, data_dir, cell_table), _matrices(spark, data_dir))
+
+
 def literal_cells_fit(spark: SparkSession, data_dir: str, cell_table: str | None = None) -> DataFrame:
     """Inverse fit of the two-column designs, missing labels counting as zero."""
     return cell_fits.literal_cells_fit(_clean(spark, data_dir, cell_table), _matrices(spark, data_dir))
@@ -254,6 +259,19 @@ def fit_text_files(spark: SparkSession, folder: str) -> DataFrame:
     return saved(solved(fit_wide(rows, ["feature1", "feature2", "feature3"], "label")))
 
 
+def load_delimited_files(spark: SparkSession, folder: str, name: str, sep: str = housing.LITERAL_DELIMITER) -> DataFrame:
+    """Publish the typed rows of all text files in ``folder`` as the table ``name``, and other lines as ``name``_rejected."""
+    typed, rejected = housing.typed_and_rejected(housing.delimited_tokens(read_lines(spark, folder), sep))
+    publish(rejected, f"{name}_rejected")
+    return publish(typed, name)
+
+
+def housing_interactions_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minimum-norm fit of the survey label on all features, their squares and their pairwise products."""
+    rows, terms = housing.with_interactions(housing.parse_lines(_lines(spark, data_dir)))
+    return solved(fit_wide(rows, terms, "label")).select(F.col("feature").alias("term"), "theta")
+
+
 def ols_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minimum-norm fit of the survey label on all 13 features of the typed table."""
     rows = housing.parse_lines(_lines(spark, data_dir))

@@ -286,3 +286,18 @@ def gram_rank(
         + [T.StructField("rank", T.IntegerType(), True)]
     )
     return stacked.groupBy(*keys).applyInPandas(_rank_group_factory(keys, rtol), schema=schema)
+
+
+def column_dependence(g: np.ndarray, rtol: float = DEFAULT_RTOL) -> tuple[np.ndarray, np.ndarray]:
+    """For each column of X, from G = XᵀX: whether the others span it, and if not, its inflation.
+
+    Inflation is the column's squared length over its squared distance from the span of the others:
+    the diagonal of the inverse of G scaled to unit diagonal.
+    """
+    n = len(g)
+    rank = numerical_rank(g, rtol)
+    without = (np.delete(np.delete(g, j, axis=0), j, axis=1) for j in range(n))
+    redundant = np.array([numerical_rank(other, rtol) == rank for other in without], bool)
+    _, lam, vec = scaled_spectrum(g)
+    kept = lam > rtol * lam.max(initial=0)
+    return redundant, (vec[:, kept] ** 2 / lam[kept]).sum(axis=1)

@@ -8,11 +8,13 @@ only the n x n and n x t sums reach the solver.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gramfit.operators import matrix as mx
-from gramfit.operators.solve import STATUS_OK, gram_rank, solve_augmented
+from gramfit.operators.solve import STATUS_OK, column_dependence, gram_rank, solve_augmented
 from gramfit.plans.cells import (
     design_cells,
     design_target_pairs,
@@ -104,6 +106,25 @@ def fit_rank_report(clean: DataFrame, matrices: DataFrame) -> DataFrame:
     )
 
 
+def collinear_columns(clean: DataFrame, matrices: DataFrame) -> DataFrame:
+    """Per design column, whether the others make it redundant and how much they inflate its
+    coefficient's variance: matrix_id, j, redundant, inflation (NULL if redundant)."""
+    shapes = matrices.where("role = 'design' and n_cols > 0").select("matrix_id", F.col("n_cols").cast("long").alias("n"))
+    used = clean.join(shapes, KEY).where(F.col("j") < F.col("n"))
+    # A design without cells has one row, without sums.
+    sums = mx.gram_upper(used, KEY).join(shapes, KEY, "right")
+
+    def judge(sums: pd.DataFrame) -> pd.DataFrame:
+        n = int(sums["n"].iloc[0])
+        g, held = np.zeros((n, n)), sums.dropna().astype({"a": int, "b": int})
+        g[held["a"], held["b"]] = g[held["b"], held["a"]] = held["g"]
+        redundant, inflation = column_dependence(g)
+        return pd.DataFrame({"matrix_id": sums["matrix_id"].iloc[0], "j": range(n), "redundant": redundant, "inflation": inflation})
+
+    found = sums.groupBy(*KEY).applyInPandas(judge, "matrix_id bigint, j bigint, redundant boolean, inflation double")
+    return found.withColumn("inflation", F.when(~F.col("redundant"), F.greatest("inflation", F.lit(1.0))))
+
+
 def design_gram(clean: DataFrame, matrices: DataFrame) -> DataFrame:
     """XᵀX of every design matrix, both orders: matrix_id, a, b, g."""
     return mx.gram_entries(design_cells(clean, matrices), KEY)

@@ -171,3 +171,27 @@ def split_packed_column(scanned: DataFrame, column: str = "_c10", into: str = "_
     token 2 becomes ``into`` (NULL when missing); further tokens are dropped."""
     parts = F.split(F.col(column), " ")
     return scanned.withColumn(into, F.get(parts, 1)).withColumn(column, F.get(parts, 0))
+
+
+def delimited_tokens(lines: DataFrame, sep: str = LITERAL_DELIMITER) -> DataFrame:
+    """Lines of a delimited export with their ``tokens``: split on exactly ``sep``, and the fused eleventh field
+    on its single space. A line of another shape has no tokens."""
+    fields = F.split("line", re.escape(sep))
+    packed = F.split(F.get(fields, 10), " ")
+    tokens = F.concat(F.slice(fields, 1, 10), packed, F.slice(fields, 12, 2))
+    return lines.withColumn("tokens", F.when((F.size(fields) == LITERAL_WIDTH) & (F.size(packed) == 2), tokens))
+
+
+def typed_and_rejected(tokenised: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(typed rows of all good lines, the other lines with their reason)."""
+    judged = tokenised.withColumn("reason", F.when(F.col("tokens").isNull(), REASON_TOKEN_COUNT).otherwise(line_reason()))
+    typed = judged.where(F.col("reason").isNull()).select(*typed_fields()).select(*FEATURES, "label")
+    return typed, judged.where(F.col("reason").isNotNull()).select("file_name", "line", "reason")
+
+
+def with_interactions(rows: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The features, their squares and their pairwise products as columns, and the names of these columns."""
+    pairs = [(a, b) for k, a in enumerate(FEATURES) for b in FEATURES[k:]]
+    number = lambda name: F.col(name).cast("double")
+    terms = {name: number(name) for name in FEATURES} | {f"{a}*{b}": number(a) * number(b) for a, b in pairs}
+    return rows.select("label", *[term.alias(name) for name, term in terms.items()]), [*terms]

@@ -23,7 +23,7 @@ from gramfit.operators.tall_qr import solve_by_qr
 def labelled_rows(df: DataFrame, features: Sequence[str], label: str, keys: Sequence[str], width: str | None) -> DataFrame:
     """keys, ``n`` and ``values``: the label and then the features that the row's group uses."""
     n = F.col(width).cast("long") if width else F.lit(len(features)).cast("long")
-    x = F.array(*[F.col(c).cast("double") for c in features]).cast("array<double>")
+    x = F.array(*[F.col(f"`{c}`").cast("double") for c in features]).cast("array<double>")
     return df.select(*keys, n.alias("n"), F.concat(F.array(F.col(label).cast("double")), F.slice(x, F.lit(1), n.cast("int"))).alias("values"))
 
 

@@ -28,7 +28,7 @@ def test_gram_sums_need_no_shuffle_of_published_cells(spark, small_dir, publishe
 
 
 def test_publishing_again_replaces_the_tables(spark, small_dir, odd_dir):
-    names = {"cells": "c1", "survey": "s1", "labels": "l1", "products": "p1"}
+    names = {"cell_table": "c1", "survey": "s1", "labels": "l1", "products": "p1"}
     jobs.publish_tables(spark, odd_dir, **names, buckets=2)
     first = {r["table_name"]: r for r in jobs.publish_tables(spark, small_dir, **names, buckets=2).collect()}
     assert first.keys() == {"c1", "s1", "l1", "p1"}
@@ -36,3 +36,13 @@ def test_publishing_again_replaces_the_tables(spark, small_dir, odd_dir):
     assert first["c1"]["column_names"] == ["matrix_id", "i", "j", "v"]
     assert first["p1"]["column_names"] == ["left_id", "i", "j", "v"]
     assert first["l1"]["row_count"] == jobs.label_current(spark, small_dir).count()
+
+
+def test_delimited_files_become_a_named_table(spark, tmp_out):
+    good = "1  2.5  3  1  5  6  7  8  9  10  11 13  12  -1e2"
+    lines = [good, good, good.replace("11 13", "11  13"), good.replace("2.5", "NA"), good + "  1", "", "1 2"]
+    spark.createDataFrame([(line,) for line in lines], "line STRING").write.text(f"{tmp_out}/files")
+    got = jobs.load_delimited_files(spark, f"{tmp_out}/files", "survey_rows").collect()
+    assert [tuple(r) for r in got] == [(1.0, 2.5, 3.0, 1, 5.0, 6.0, 7.0, 8.0, 9, 10.0, 11.0, 12.0, 13.0, -100.0)] * 2
+    assert spark.table("survey_rows").count() == 2
+    assert spark.table("survey_rows_rejected").groupBy("reason").count().orderBy("reason").collect() == [("bad_value", 1), ("token_count", 4)]

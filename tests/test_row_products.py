@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gramfit.operators import row_products
 from gramfit.operators.matrix import gram_upper
+from gramfit.plans.cell_fits import collinear_columns
 from gramfit.plans.wide_fits import fit_moments, fit_wide, labelled_moments, merged, solved
 
 
@@ -81,3 +82,20 @@ def test_stored_moments_of_days_give_the_fit_of_all_rows(spark, tmp_out):
     stored = solved(fit_moments(merged(spark.read.parquet(f"{tmp_out}/moments")), names)).orderBy("j").collect()
     whole = solved(fit_wide(df, names, "y")).orderBy("j").collect()
     np.testing.assert_allclose([r["theta"] for r in stored], [r["theta"] for r in whole], rtol=1e-10)
+
+
+def test_columns_that_others_span_are_named(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(60, 5))
+    x[:, 1] = 2 * x[:, 0]
+    x[:, 4] = 0
+    cells = [(1, i, j, float(v)) for (i, j), v in np.ndenumerate(x) if v] + [(2, i, j, float(i == j)) for i in range(2) for j in range(2)]
+    table = spark.createDataFrame(cells, "matrix_id BIGINT, i BIGINT, j BIGINT, v DOUBLE")
+    matrices = spark.createDataFrame([(1, "design", 5), (2, "design", 2), (3, "design", 1), (4, "left", 3)], "matrix_id BIGINT, role STRING, n_cols INT")
+    got = {(r["matrix_id"], r["j"]): (r["redundant"], r["inflation"]) for r in collinear_columns(table, matrices).collect()}
+    assert {k for k, v in got.items() if v == (True, None)} == {(1, 0), (1, 1), (1, 4), (3, 0)}
+    assert got[2, 0] == got[2, 1] == (False, 1.0)
+    for j in (2, 3):
+        others = np.delete(x, j, axis=1)
+        rest = x[:, j] - others @ np.linalg.lstsq(others, x[:, j], rcond=None)[0]
+        assert got[1, j][1] == pytest.approx(x[:, j] @ x[:, j] / (rest @ rest))
