@@ -8,6 +8,7 @@ group to the shuffle, however skewed the groups are.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -34,21 +35,34 @@ def complete_rows(df: DataFrame, features: Sequence[str], finite: bool = True) -
     return df.na.drop("any", subset=list(features))
 
 
-def moment_columns(features: Sequence[str]) -> list[Column]:
-    """Aggregate expressions for the upper triangle of XᵀX, named ``g_<a>_<b>`` from 1."""
-    cols = [F.col(c).cast("double") for c in features]
-    pairs = [(a, b) for a in range(len(cols)) for b in range(a, len(cols))]
-    return [F.sum(cols[a] * cols[b]).alias(pair_name(a + 1, b + 1)) for a, b in pairs]
-
-
-def gram_wide(df: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+def gram_wide(df: DataFrame, features: Sequence[str], keys: Sequence[str] = (), reproducible: bool = False) -> DataFrame:
     """One row per group with the upper triangle of XᵀX as ``g_<a>_<b>`` columns."""
-    return df.groupBy(*keys).agg(*moment_columns(features))
+    cols = [F.col(c).cast("double") for c in features]
+    products = {pair_name(a + 1, b + 1): cols[a] * cols[b] for a in range(len(cols)) for b in range(a, len(cols))}
+    return sums(df, products, keys, reproducible)
 
 
-def xty_wide(df: DataFrame, features: Sequence[str], label: str, keys: Sequence[str] = ()) -> DataFrame:
+def xty_wide(df: DataFrame, features: Sequence[str], label: str, keys: Sequence[str] = (), reproducible: bool = False) -> DataFrame:
     """One row per group with Xᵀy as ``b_<a>`` columns."""
     y = F.col(label).cast("double")
-    return df.groupBy(*keys).agg(
-        *[F.sum(F.col(c).cast("double") * y).alias(rhs_name(a + 1)) for a, c in enumerate(features)]
-    )
+    return sums(df, {rhs_name(a + 1): F.col(c).cast("double") * y for a, c in enumerate(features)}, keys, reproducible)
+
+
+def sums(df: DataFrame, values: dict[str, Column], keys: Sequence[str] = (), reproducible: bool = False) -> DataFrame:
+    """The named values summed per group.
+
+    Doubles round at every addition, so the last digits of their sum depend on the order of the rows.
+    With ``reproducible`` all values are first rounded to the same decimal place, counted down from the largest
+    one in the table, and summed exactly: equal rows give equal bits however they are partitioned. That
+    reads the table twice.
+    """
+    if not reproducible:
+        return df.groupBy(*keys).agg(*[F.sum(value).alias(name) for name, value in values.items()])
+    largest, count = df.agg(F.max(F.greatest(F.lit(0.0), *[F.abs(v) for v in values.values()])), F.count("*")).first()
+    largest = largest or 0.0  # no rows
+    if not largest < math.inf:
+        raise ValueError("only finite values have a sum that doesn't depend on their order")
+    # A power of two scales without rounding. The sum of so many values below 1 leaves these decimal places.
+    unit = 2.0 ** min(math.frexp(largest)[1], 1023)
+    exact = f"decimal(38,{37 - len(str(count))})"
+    return df.groupBy(*keys).agg(*[(F.sum((v / unit).cast(exact)).cast("double") * unit).alias(name) for name, v in values.items()])

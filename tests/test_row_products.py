@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from gramfit.operators import row_products
 from gramfit.operators.matrix import gram_upper
+from gramfit.operators.moments import gram_wide, xty_wide
 from gramfit.plans.cell_fits import collinear_columns
 from gramfit.plans.wide_fits import fit_moments, fit_wide, labelled_moments, merged, solved
 
@@ -99,3 +102,18 @@ def test_columns_that_others_span_are_named(spark):
         others = np.delete(x, j, axis=1)
         rest = x[:, j] - others @ np.linalg.lstsq(others, x[:, j], rcond=None)[0]
         assert got[1, j][1] == pytest.approx(x[:, j] @ x[:, j] / (rest @ rest))
+
+
+def test_reproducible_sums_have_equal_bits_in_any_order(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(3000, 2)) * 10.0 ** rng.integers(-9, 9, (3000, 1))
+    df = _frame(spark, x, x[:, 0]).withColumn("k", F.col("id") % 3)
+    orders = [df.repartition(parts, F.xxhash64("id", F.lit(parts))).sortWithinPartitions(F.xxhash64("id", F.lit(parts))) for parts in (1, 3, 8)]
+    for run in (lambda d: gram_wide(d, ["x0", "x1"], ["k"], reproducible=True), lambda d: xty_wide(d, ["x0", "x1"], "y", reproducible=True)):
+        first, *others = [sorted(map(tuple, run(order).collect())) for order in orders]
+        assert all(other == first for other in others)
+    exact = [math.fsum((x[:, 0] * x[:, k]).tolist()) for k in (0, 1)]
+    assert [*first[0]] == pytest.approx(exact, rel=1e-15)
+    assert gram_wide(df.limit(0), ["x0"], reproducible=True).first()[0] is None
+    with pytest.raises(ValueError, match="finite"):
+        gram_wide(df.withColumn("x0", F.lit(float("nan"))), ["x0"], reproducible=True)
