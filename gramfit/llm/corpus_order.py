@@ -35,9 +35,11 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, crowded: int = CRO
     `docs` has doc_id BIGINT and text STRING; other columns are kept. Strings never cross texts and
     are judged on the input, so all copies go, the first one too. Added columns: n_bytes, n_removed,
     n_spans (maximal removed runs) and kept (the remaining bytes). They replace columns of the same
-    names; columns named hits or text_key are dropped. Null text counts as empty; a text shorter than `length` is kept; a repeated row is a copy
-    of the other; an empty table gives an empty table.
+    names; columns named hits, text_key or no_doc_id are dropped. Null text counts as empty; a text
+    shorter than `length` is kept; a repeated row is a copy of the other; a row without doc_id is
+    treated like any other; an empty table gives an empty table.
     """
+    docs = repeats.named(docs)
     cut = repeats.Cut(window=length, gram=min(32, max(1, length // 4)))
     found = repeats.repeated_occurrences(docs, cut)
     phrases = repeats.dictionary(found)
@@ -59,7 +61,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, crowded: int = CRO
     hits = saved(whole.unionByName(partly).unionByName(suffixes.join(common, "suffix").drop("suffix")))
     forget(found, phrases, sharing)
     added = {"n_bytes": "bigint", "n_removed": "bigint", "n_spans": "bigint", "kept": "binary"}
-    return repeats.without_hits(docs, hits, cut_out(length), **added)
+    return repeats.unnamed(repeats.without_hits(docs, hits, cut_out(length), **added))
 
 
 HITS = "doc_id bigint, text_key int, start int, end int"

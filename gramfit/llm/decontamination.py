@@ -117,8 +117,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
     `docs` has doc_id BIGINT and text STRING, `benchmark` item_id and text. A window is `window`
     consecutive words of an item, or all words of a shorter one. Returns one row per document:
     doc_id, text_key (a hash of its text), n_words, n_hit (words inside any occurrence) and items
-    (ids of the items with an occurring window, sorted as strings). Null text has no words; an item
-    without words never occurs; repeated items count once; empty tables give no hits or no rows.
+    (ids of the items with an occurring window, sorted as strings). Null text has no words; a
+    row without doc_id is judged like any other; an item without words never occurs; repeated items count once; empty tables give no hits or no rows.
     """
     windows = item_windows(benchmark, window)
     found = saved(shingle_hits(docs, windows, window))
@@ -152,8 +152,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
         ),
         lambda seen: seen["sum"].cast("bigint"),
     )
+    named = contained.select(F.col("doc_id").alias("in_doc"), F.col("text_key").alias("in_text"), n_hit.alias("n_hit"), "items")
+    same_text = F.col("doc_id").eqNullSafe(F.col("in_doc")) & (F.col("text_key") == F.col("in_text"))
     return (
         found.select(*repeats.TEXT, "n_words")
-        .join(contained.select(*repeats.TEXT, n_hit.alias("n_hit"), "items"), [*repeats.TEXT], "left")
+        .join(named, same_text, "left")
         .select(*repeats.TEXT, "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"))
     )

@@ -1,8 +1,9 @@
 """Quality rules whose thresholds follow the data, in DataFrame functions only.
 
 Word and line measures are taken from each text. For each language and source, a mergeable quantile
-sketch of every measure says what is usual there, and a text goes if it lies far outside. Groups with
-few texts take what is usual in their language, or else in all texts.
+sketch of every measure says what is usual there, and a text goes if it lies far outside. What is usual in
+a group's language, and in all texts, counts as some more texts of the group: it decides for a group of
+few texts and fades as the group grows.
 """
 
 from __future__ import annotations
@@ -18,12 +19,15 @@ from gramfit.sources.written import saved
 BLANK = r"[\x20\x09-\x0D]+"
 #: Words in the windows whose repetition counts.
 RUN = 8
-#: A measure may lie this many times the middle half's width outside of it, and so much besides.
+#: A measure may lie this many times the middle half's width outside of it.
 REACH = 6.0
-#: Measures, each with the slack that small or uniform groups need.
-SLACK = {"word_length": 2.0, "symbols": 0.25, "dup_lines": 0.3}
-#: Texts that a group or language needs to set its own thresholds.
-ENOUGH = 50
+#: That width counts as this share of the measure at least, as a group of copies has none of its own.
+LEAST_WIDTH = 0.05
+#: Most texts have no symbols and no repeated lines, so that their middle half has no width. Such a
+#: measure may be so large besides.
+SLACK = {"symbols": 0.25, "dup_lines": 0.3}
+#: The language weighs as much as so many texts of the group, and all texts as so many of the language.
+PRIOR = 20
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -118,14 +122,19 @@ def judged(docs: DataFrame) -> DataFrame:
     every = langs.agg(*(F.kll_merge_agg_double(f"{name}_lang").alias(f"{name}_all") for name in shares))
     sketches = groups.join(langs, F.col("group_lang").eqNullSafe(F.col("of_lang"))).crossJoin(every)
 
-    def limits(name: str) -> Column:
-        sketch = F.when(F.col("n") >= ENOUGH, F.col(name)).when(F.col("n_lang") >= ENOUGH, F.col(f"{name}_lang"))
-        sketch = sketch.otherwise(F.col(f"{name}_all"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for rank in (0.25, 0.75))
-        margin = REACH * (high - low) + SLACK[name]
+    def usual_range(name: str) -> Column:
+        def blended(own: Column, n: str, other: Column) -> Column:
+            return (F.col(n) * own + PRIOR * other) / (F.col(n) + PRIOR)
+
+        def quantile(rank: float) -> Column:
+            own, lang, every = (F.kll_sketch_get_quantile_double(f"{name}{of}", F.lit(rank)) for of in ("", "_lang", "_all"))
+            return blended(own, "n", blended(lang, "n_lang", every))
+
+        low, high = quantile(0.25), quantile(0.75)
+        margin = REACH * F.greatest(high - low, LEAST_WIDTH * high) + SLACK.get(name, 0.0)
         return F.struct((low - margin).alias("low"), (high + margin).alias("high")).alias(f"limits_{name}")
 
-    limited = saved(sketches.select("group_lang", "group_source", *map(limits, shares)))
+    limited = saved(sketches.select("group_lang", "group_source", *map(usual_range, shares)))
     usual = F.lit(True)
     for name, share in shares.items():
         usual &= share.between(F.col(f"limits_{name}.low"), F.col(f"limits_{name}.high"))

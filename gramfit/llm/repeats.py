@@ -85,6 +85,16 @@ def text_key() -> Column:
     return F.pmod(F.hash("text"), F.lit(1 << 16))
 
 
+def named(docs: DataFrame) -> DataFrame:
+    """Rows without doc_id get one from their text, and a mark in the column no_doc_id."""
+    return docs.withColumn("no_doc_id", F.col("doc_id").isNull()).withColumn("doc_id", F.coalesce("doc_id", F.xxhash64("text")))
+
+
+def unnamed(rows: DataFrame) -> DataFrame:
+    """The rows with the doc_id that they had before `named`."""
+    return rows.withColumn("doc_id", F.when(~F.col("no_doc_id"), F.col("doc_id"))).drop("no_doc_id")
+
+
 def repeated_occurrences(docs: DataFrame, cut: Cut) -> DataFrame:
     """The occurrences of all phrases whose trigger occurs more than once, as a written table."""
     triggers = occurrences(docs, cut).groupBy("trigger").count().where("count > 1").select("trigger")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from gramfit.llm import spans
 from gramfit.llm.components import component_ids
+from gramfit.llm.tables import with_arrays, with_fields
 from gramfit.sources.written import saved
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -63,11 +64,12 @@ def fingerprint(text: str | None, shingle: int) -> int:
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """Group texts whose fingerprints are linked by steps of at most `distance` (0 to 4) bits.
 
-    `docs` has doc_id BIGINT and text STRING; other columns are kept. Added columns, which replace
-    others of the same names: simhash (BIGINT, the 64 bits) and component_id (the smallest doc_id of
-    the group). A text that is like no other is its own group. Null text and text without words have
-    fingerprint 0 and are linked like any other; repeated rows share a group; an empty table gives
-    an empty table.
+    `docs` has doc_id BIGINT and text STRING; its other columns are kept, without the text. Added columns,
+    which replace others of the same names: simhash (BIGINT, the 64 bits) and component_id (the smallest
+    doc_id of the group). A text that is like no other is its own group. Null text and text without
+    words have fingerprint 0 and are linked like any other. Every row is judged by its own text,
+    also among rows that share a doc_id or have none; a group without any doc_id has no component_id.
+    An empty table gives an empty table.
     """
     if not 0 <= distance <= 4:
         raise ValueError("the index finds fingerprints of at most 4 different bits")
@@ -75,31 +77,26 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in spans.slices(batches):
             prints = np.array([fingerprint(text, shingle) for text in batch.column("text").to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(prints.view(np.int64))], ["doc_id", "simhash"])
-
-    prints = saved(docs.select("doc_id", "text").mapInArrow(task, "doc_id bigint, simhash bigint"))
-    # Equal fingerprints are one node, named by its smallest doc_id.
-    nodes = saved(prints.groupBy("simhash").agg(F.min("doc_id").alias("node")))
-    groups = component_ids(links(nodes, distance))
-    found = (
-        nodes.join(groups.withColumnRenamed("id", "node"), "node", "left")
-        .select("simhash", F.coalesce("component_id", "node").alias("component_id"))
-        .join(prints, "simhash")
-        .select("doc_id", "simhash", "component_id")
-        .distinct()
-    )
-    return docs.drop("simhash", "component_id").join(found, "doc_id", "left")
+            yield with_arrays(batch, drop=("text", "component_id"), simhash=pa.array(prints.view(np.int64)))
+
+    prints = saved(docs.mapInArrow(task, with_fields(docs.drop("text", "component_id").schema, simhash="bigint")))
+    # Equal fingerprints are one node.
+    nodes = saved(prints.groupBy("simhash").agg(F.min("doc_id").alias("doc_id")))
+    groups = component_ids(links(nodes, distance)).select(F.col("id").alias("simhash"), F.col("component_id").alias("group"))
+    members = nodes.join(groups, "simhash", "left").withColumn("group", F.coalesce("group", "simhash"))
+    least = members.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    return prints.join(members.select("simhash", "group").join(least, "group").drop("group"), "simhash")
 
 
 def links(nodes: DataFrame, distance: int) -> DataFrame:
-    """Links (a, b) between nodes that are near each other: enough to connect all that are, not all pairs."""
+    """Links (a, b) between fingerprints that are near each other: enough to connect all that are, not all pairs."""
     bits = F.col("simhash")
     postings = [
         sum((F.shiftrightunsigned(bits, 8 * place).bitwiseAND(255) * (1 << 8 * i) for i, place in enumerate(places)), F.lit(number << 24))
         for number, places in enumerate(posting_places())
     ]
     return (
-        nodes.select("simhash", "node", F.explode(F.array(*postings)).alias("posting"))
+        nodes.select("simhash", F.explode(F.array(*postings)).alias("posting"))
         .repartition("posting")
         .sortWithinPartitions("posting")
         .mapInArrow(lambda batches: linked(batches, distance), "a bigint, b bigint")
@@ -108,20 +105,20 @@ def links(nodes: DataFrame, distance: int) -> DataFrame:
 
 def linked(batches: Iterable[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
     """Links within each posting list; the rows come sorted by posting."""
-    rest = [np.zeros(0, np.int64)] * 3
+    rest = [np.zeros(0, np.int64)] * 2
     for batch in chain(batches, [None]):
         if batch is not None:
-            rest = [np.concatenate([old, batch.column(name).to_numpy()]) for old, name in zip(rest, ("posting", "simhash", "node"), strict=True)]
+            rest = [np.concatenate([old, batch.column(name).to_numpy()]) for old, name in zip(rest, ("posting", "simhash"), strict=True)]
             whole = int(np.searchsorted(rest[0], rest[0][-1])) if len(rest[0]) else 0
         else:
             whole = len(rest[0])
-        posting, prints, node = (x[:whole] for x in rest)
+        posting, prints = (x[:whole] for x in rest)
         rest = [x[whole:] for x in rest]
         edge = np.flatnonzero(np.diff(posting, prepend=-1, append=-1)) if len(posting) else np.zeros(0, np.int64)
         many = np.flatnonzero(np.diff(edge) > 1)
         found = [near(prints[edge[i] : edge[i + 1]].view(np.uint64), distance) + edge[i] for i in many]
         pairs = np.concatenate([np.zeros((0, 2), np.int64), *found])
-        yield pa.RecordBatch.from_arrays([pa.array(node[pairs[:, 0]]), pa.array(node[pairs[:, 1]])], ["a", "b"])
+        yield pa.RecordBatch.from_arrays([pa.array(prints[pairs[:, 0]]), pa.array(prints[pairs[:, 1]])], ["a", "b"])
 
 
 def near(prints: np.ndarray, distance: int, parted: bool = False) -> np.ndarray:

@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 
 from gramfit.llm.corpus_order import remove_repeated_bytes
+from gramfit.llm.decontamination import contamination
 from gramfit.llm.simhash import fingerprint, near_duplicates, posting_places
 from gramfit.llm.substring_index import remove_earlier_passages
 
@@ -70,6 +71,21 @@ def test_rows_that_share_a_doc_id(spark):
     assert got == [(1, 0), (1, len(copy)), (1, len(copy)), (2, len(copy))]
 
 
+def test_rows_without_a_doc_id(spark):
+    copy = " ".join(str(k) for k in range(100))
+    rows = [(None, copy), (None, "other text " * 30), (None, None), (2, copy), (2, "third text")]
+    got = sorted((r["doc_id"] or 0, r["n_bytes"], r["n_removed"]) for r in remove_repeated_bytes(table(spark, rows)).collect())
+    assert got == sorted([(0, 0, 0), (0, 330, 330), (0, len(copy), len(copy)), (2, 10, 0), (2, len(copy), len(copy))])
+    near = near_duplicates(table(spark, rows)).collect()
+    assert len(near) == len(rows)
+    named = {(r["doc_id"], r["simhash"] % 2**64): r["component_id"] for r in near}
+    prints = {text: fingerprint(text, 4) for _, text in rows}
+    assert named == {(doc_id, prints[text]): 2 if text in (copy, "third text") else None for doc_id, text in rows}
+    items = spark.createDataFrame([("a", "5 6 7 8 9 10 11 12 13 14")], "item_id STRING, text STRING")
+    found = {(r["doc_id"], r["n_words"]): r["n_hit"] for r in contamination(table(spark, rows), items).collect()}
+    assert found == {(None, 100): 10, (None, 60): 0, (None, 0): 0, (2, 100): 10, (2, 2): 0}
+
+
 def test_postings_meet_wherever_four_bytes_are_shared():
     from itertools import combinations
 

@@ -153,3 +153,20 @@ def test_duplicate_lines_and_lone_texts_are_judged(spark):
     got = {r["doc_id"]: r for r in quality.judged(docs).collect()}
     assert not any(r["base_failed"] for r in got.values())
     assert {k for k, r in got.items() if not r["kept"]} == {100, 101, 102}
+
+
+def test_one_text_is_usual_in_one_group_and_not_in_another(spark):
+    """Sources with short and with long words; a text with long words is judged in both, and in groups of one and two."""
+    rng = np.random.default_rng(8)
+
+    def text(letters: int) -> str:
+        return " ".join("".join(rng.choice([*"abcdefgh"], rng.integers(letters - 1, letters + 2))) for _ in range(60))
+
+    rows = [(k, text(4), "en", "chat") for k in range(300)] + [(1000 + k, text(12), "en", "law") for k in range(300)]
+    long = text(12)
+    rows += [(2000, long, "en", "chat"), (2001, long, "en", "law"), (2002, text(4), "en", "new"), (2003, text(200), "en", "new")]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING, source STRING")
+    kept = {r["doc_id"]: r["kept"] for r in quality.judged(docs).collect()}
+    assert not kept[2000] and kept[2001]
+    assert kept[2002] and not kept[2003]
+    assert sum(kept.values()) == len(rows) - 2
