@@ -18,7 +18,7 @@ def component_ids(links: DataFrame) -> DataFrame:
     """
     links = saved(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     state = None
-    while state != (state := links.agg(F.count("*"), F.sum(F.hash("a", "b").cast("bigint")), F.sum("b")).first()):
+    while state != (state := links.agg(F.count("*"), F.sum(F.hash("a", "b").cast("bigint")), F.sum(F.col("b").cast("decimal(20,0)"))).first()):
         either = links.union(links.select("b", "a"))
         nearest = either.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
         links = either.where("b > a").join(nearest, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from gramfit.llm import simhash
+from gramfit.llm.components import component_ids
 
 
 def groups(size: int, pairs: np.ndarray) -> list[int]:
@@ -32,3 +33,10 @@ def test_many_fingerprints_under_one_posting(shared_bytes):
     found = simhash.near(prints, 4)
     assert (np.bitwise_count(prints[found[:, 0]] ^ prints[found[:, 1]]) <= 4).all()
     assert groups(len(prints), found) == groups(len(prints), every)
+
+
+def test_components_of_ids_that_fill_64_bits(spark):
+    top = 2**63 - 1
+    links = spark.createDataFrame([(top - k, top - k - 1) for k in range(6)] + [(-top, 5)], "a BIGINT, b BIGINT")
+    got = {r["id"]: r["component_id"] for r in component_ids(links).collect()}
+    assert got == {**{top - k: top - 6 for k in range(6)}, 5: -top}
