@@ -35,3 +35,31 @@ def test_furniture_in_deeply_nested_pages(spark):
     deep = "<div>" * 3_000 + "<div>Inside {0}</div><script>var x</script><div class=comments><div>Reply</div></div>" + "</div>" * 3_000
     page = "<div class=main><p>Before {0}</p>" + deep + "<p>After {0}</p></div>"
     assert texts(spark, [page.format(i) for i in range(4)]) == [f"Before {i} Inside {i} After {i}" for i in range(4)]
+
+
+def test_names_never_remove_what_holds_the_article(spark):
+    story = "<h1>Story {0}</h1><p>Told {0} " + "in many words " * 9 + "</p>"
+    want = [f"Story {i} Told {i} " + ("in many words " * 9).strip() for i in range(5)]
+    for page in (
+        '<div id="content" class="layout no-sidebar">' + story + "</div><div class=sidebar>Links {0}</div>",
+        "<form action=/><div class=menu>Start</div>" + story + "</form>",
+        '<div class="search widget"><main>' + story + "</main></div>",
+        "<form><div>" + story.replace("h1", "h2") + "</div></form><form><p>Search {0}</p></form>",
+    ):
+        assert texts(spark, [page.format(i) for i in range(5)]) == want
+
+
+def test_chapters_named_like_furniture(spark):
+    page = (
+        "<article><h1>Paper {0}</h1><section id=related-work><h2 id=related>Related</h2><p>Others {0} did this</p></section>"
+        "<h2 id=market-share>Market share {0}</h2><p>It grew {0}</p><div id=related-posts>More {0}</div><div id=comments>Nice {0}</div></article>"
+    )
+    got = texts(spark, [page.format(i).replace("Related", f"Related {i}") for i in range(5)])
+    assert got == [f"Paper {i} Related {i} Others {i} did this Market share {i} It grew {i}" for i in range(5)]
+
+
+def test_lines_of_the_template_beside_and_inside_articles(spark):
+    page = "<div class=top>News from the valley</div><div class=story><p>Story {0} {1}</p><p>It ends {0}</p><p>Follow us for more stories</p></div>"
+    home = "<div class=top>News from the valley</div><ul class=latest><li>Read how it all began and went on</ul>"
+    got = texts(spark, [*(page.format(i, f"told{i} " * 20) for i in range(11)), home])
+    assert got == [*(f"Story {i} " + f"told{i} " * 20 + f"It ends {i}" for i in range(11)), "Read how it all began and went on"]
