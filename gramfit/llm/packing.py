@@ -6,6 +6,9 @@ carries the rest of the credit on. Served that way, quantum k of a source with s
 (k + 1) / w. So every quantum's place in the output follows from the totals of the queues alone, and
 tasks place their own tokens without waiting for each other. Credit carries over from one window to
 the next, and from one partition to the next, because a quantum's number counts all tokens before it.
+
+Only so many queues are served apart. All smaller sources share the last one, inside which the same rule
+holds with whole texts for quanta: Spark sorts the texts by the time at which their source's credit covers them.
 """
 
 from __future__ import annotations
@@ -24,8 +27,10 @@ from gramfit.llm.repeats import stretches
 from gramfit.llm.tokens import encoder
 from gramfit.sources.written import saved
 
-#: Queues that are served apart; all smaller sources share the last one. Bounds what tasks must know.
+#: Queues that are served by quanta; in the last one, all smaller sources are served by texts. Bounds what tasks must know.
 QUEUES = 1_000
+#: Quanta that a source has to have for a queue of its own, as what is left after its last whole quantum comes at the end.
+LEAST_QUANTA = 16
 #: Shares of the mixture are whole multiples of one in this many.
 SHARES = 1 << 20
 
@@ -77,6 +82,7 @@ def pack(
     `docs` has doc_id BIGINT, text STRING and source STRING; other columns are ignored. `mixture`
     gives the sources' shares of the tokens of every sequence. By default they are the shares of the
     corpus, so all sources last to the end. A source that runs dry leaves its share to the others.
+    There may be any number of sources; those without a queue of their own keep their shares to within a text.
     `quantum` has to divide `size`.
 
     Returns one row per piece: doc_id, start (ids of the text before it), length, ids (little-endian
@@ -103,14 +109,13 @@ def pack(
 
     texts = docs.select("doc_id", F.xxhash64("source").alias("queue"), "text")
     encoded = saved(texts.mapInArrow(encode, "doc_id bigint, queue bigint, part int, before bigint, ids binary"))
-    chunks, schedule = queued(encoded, quantum, mixture)
+    texts, schedule = queued(encoded, quantum, mixture)
 
     def lay(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in spans.slices(batches, "ids"):
             data, bounds = spans.text_buffer(batch.column("ids"))
-            begin = batch.column("begin").to_numpy() + batch.column("before").to_numpy()
             total = np.diff(bounds) // 4
-            owner, start, length, at = schedule.pieces(batch.column("number").to_numpy(), begin, total)
+            owner, start, length, at = schedule.pieces(batch.column("number").to_numpy(), batch.column("begin").to_numpy(), total)
             owner, start, length, at = within(owner, start, length, at, size)
             where = bounds[owner] + 4 * start
             columns = {
@@ -124,31 +129,56 @@ def pack(
             }
             yield pa.RecordBatch.from_arrays([*columns.values()], [*columns])
 
-    return encoded.join(chunks, ["part", "queue"]).mapInArrow(
+    return texts.mapInArrow(
         lay, "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
     )
 
 
 def queued(encoded: DataFrame, quantum: int, mixture: dict[str, float] | None) -> tuple[DataFrame, Schedule]:
-    """Line up what each task has encoded of each source; the schedule of the resulting queues."""
+    """The encoded texts with the number of their queue and their place in it, and the schedule of the queues."""
     spark = encoded.sparkSession
-    chunks = saved(encoded.groupBy("part", "queue").agg(F.sum(F.octet_length("ids") / 4).cast("bigint").alias("size")))
+    size = (F.octet_length("ids") / 4).cast("bigint")
+    chunks = saved(encoded.groupBy("part", "queue").agg(F.sum(size).alias("size")))
     queues = chunks.groupBy("queue").agg(F.sum("size").alias("total"))
     if mixture is None:
         queues = queues.withColumn("share", F.col("total").cast("double"))
     else:
         shares = spark.createDataFrame([*mixture.items()], "source string, share double")
         queues = queues.join(shares.select(F.xxhash64("source").alias("queue"), "share"), "queue", "left")
-    rank = F.row_number().over(Window.orderBy(F.desc("total"), "queue"))
-    queues = queues.withColumn("number", F.least(rank, F.lit(QUEUES)) - 1)
-    line = Window.partitionBy("number").orderBy("part", "queue").rowsBetween(Window.unboundedPreceding, -1)
-    begun = chunks.join(queues, "queue").select(
-        "part", "queue", F.col("number").cast("bigint").alias("number"), F.coalesce(F.sum("size").over(line), F.lit(0)).alias("begin")
+    queues = saved(queues)
+    rows = queues.orderBy(F.desc("total"), "queue").limit(QUEUES).collect()
+    own = [row for row in rows[: QUEUES - 1] if row["total"] >= LEAST_QUANTA * quantum]
+    numbers = F.broadcast(spark.createDataFrame([(row["queue"], k) for k, row in enumerate(own)], "queue bigint, number bigint"))
+    line = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    begun = saved(
+        chunks.withColumn("ahead", F.coalesce(F.sum("size").over(line), F.lit(0))).drop("size").join(numbers, "queue", "left")
     )
-    rows = queues.groupBy("number").agg(F.sum("total").alias("total"), F.sum("share").alias("share")).orderBy("number").collect()
+    texts = encoded.join(begun.where("number is not null"), ["part", "queue"])
+    texts = texts.select("doc_id", "ids", "number", (F.col("ahead") + F.col("before")).alias("begin"))
+    if len(own) < len(rows):
+        others = queues.join(numbers, "queue", "left_anti")
+        rows = [*own, others.agg(F.sum("total").alias("total"), F.sum("share").alias("share")).first()]
+        # A source without a share is served after all that have one.
+        credit = (F.col("ahead") + F.col("before") + size) / F.greatest(F.coalesce("share", F.lit(0.0)), F.lit(1e-200))
+        served = encoded.join(begun.where("number is null"), ["part", "queue"]).join(others.select("queue", "share"), "queue")
+        places = lined_up(served.select("part", "queue", "before", size.alias("size"), credit.alias("time")))
+        rest = encoded.join(places, ["part", "queue", "before"])
+        texts = texts.unionByName(rest.select("doc_id", "ids", F.lit(len(own)).cast("bigint").alias("number"), "begin"))
     share = np.array([row["share"] or 0.0 for row in rows])
     shares = np.maximum(1, np.round(share / max(share.sum(), 1e-300) * SHARES)).astype(np.int64)
-    return saved(begun), Schedule(np.array([row["total"] for row in rows], np.int64), shares, quantum)
+    return texts, Schedule(np.array([row["total"] for row in rows], np.int64), shares, quantum)
+
+
+def lined_up(texts: DataFrame) -> DataFrame:
+    """Put texts into one line by `time`; `begin` is the size of all before a text. No task sees the whole line."""
+    order = ["time", "queue", "part", "before"]
+    ranges = saved(texts.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranges.groupBy("range").agg(F.sum("size").alias("of_range"))
+    starts = sizes.select("range", F.coalesce(F.sum("of_range").over(earlier), F.lit(0)).alias("start"))
+    line = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    begin = F.col("start") + F.coalesce(F.sum("size").over(line), F.lit(0))
+    return ranges.join(F.broadcast(starts), "range").select("part", "queue", "before", begin.alias("begin"))
 
 
 def within(owner: np.ndarray, start: np.ndarray, length: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray, ...]:

@@ -99,6 +99,23 @@ def test_packing_fills_every_sequence_with_the_mixture(spark):
     assert packing.pack(docs.limit(0), path).count() == 0
 
 
+def test_packing_keeps_the_shares_of_thousands_of_sources(spark):
+    path = tokenizer("byte_bpe_50k.json")
+    rows = [(i, "word " * (3 + i % 7), f"site{i % 3_000}") for i in range(15_000)] + [(i, "large " * 500, "big") for i in range(15_000, 15_040)]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, source STRING").repartition(4)
+    pieces = packing.pack(docs, path, size=256, quantum=64).toPandas()
+    pieces["at"] = pieces["sequence_id"] * 256 + pieces["offset"]
+    pieces = pieces.sort_values("at")
+    assert (pieces["at"].to_numpy()[1:] == (pieces["at"] + pieces["length"]).to_numpy()[:-1]).all() and pieces["at"].iloc[0] == 0
+    assert (pieces.groupby("doc_id")["length"].sum() == pieces.groupby("doc_id")["doc_tokens"].first()).all()
+    source = np.array([name for _, _, name in rows])[pieces["doc_id"]]
+    total = pieces["length"].groupby(source).sum()
+    for part in (0.25, 0.5, 0.75):
+        early = (pieces["length"] * (pieces["at"] < part * pieces["length"].sum())).groupby(source).sum()
+        longest = pieces["doc_tokens"].groupby(source).max().clip(upper=2 * 64)
+        assert ((early - part * total).abs() <= longest + 2).all()
+
+
 def test_contamination_is_exact(spark):
     item = "One two, three four five six seven eight nine ten eleven"
     items = spark.createDataFrame([("b", item), ("a", "Short item"), ("c", None), ("a", "Short item"), ("d", "!")], "item_id STRING, text STRING")
