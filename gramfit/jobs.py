@@ -20,7 +20,7 @@ from gramfit.operators import matrix as mx
 from gramfit.operators.order import with_position
 from gramfit.operators.row_products import gram_of_rows
 from gramfit.operators.solve import STATUS_OK, solve_augmented
-from gramfit.plans import cell_fits, cells, dense, diagnostics, housing, keyed, sheets
+from gramfit.plans import cell_fits, cells, dense, diagnostics, histories, housing, keyed, sheets, unit_errors
 from gramfit.plans.wide_fits import fit_wide, solved
 from gramfit.sources.generated import random_cells, random_rows
 from gramfit.sources.named import publish
@@ -484,6 +484,21 @@ def score_unlabeled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.score_unlabeled_rows(*_keyed_tables(spark, data_dir))
 
 
+def fit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dataset's coefficients at every month's end, to see models drift and to reproduce old ones."""
+    return histories.fit_history(*_keyed_tables(spark, data_dir))
+
+
+def fit_without_unit_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dataset's coefficients without the rows that have features in the wrong unit."""
+    return unit_errors.fit_without_unit_errors(*_keyed_tables(spark, data_dir))
+
+
+def unit_error_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows with features in the wrong unit, and which features these are."""
+    return unit_errors.unit_error_rows(*_keyed_tables(spark, data_dir))
+
+
 def coefficient_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standard errors and t values of each dataset's coefficients."""
     return diagnostics.coefficient_errors(*_keyed_tables(spark, data_dir))
