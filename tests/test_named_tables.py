@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from gramfit import jobs
+from gramfit.plans import housing
 from rows import assert_same_rows
 
 
@@ -46,3 +47,12 @@ def test_delimited_files_become_a_named_table(spark, tmp_out):
     assert [tuple(r) for r in got] == [(1.0, 2.5, 3.0, 1, 5.0, 6.0, 7.0, 8.0, 9, 10.0, 11.0, 12.0, 13.0, -100.0)] * 2
     assert spark.table("survey_rows").count() == 2
     assert spark.table("survey_rows_rejected").groupBy("reason").count().orderBy("reason").collect() == [("bad_value", 1), ("token_count", 4)]
+
+
+def test_lines_are_split_once(spark):
+    lines = spark.range(3).selectExpr("cast(id AS string) AS line", "'f' AS file_name")
+    for rows in housing.typed_and_rejected(housing.delimited_tokens(lines)):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("split(") == 2  # the line, and its fused field
+    plan = housing.three_feature_rows(housing.with_tokens(lines))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(") == 1
