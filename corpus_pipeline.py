@@ -14,15 +14,20 @@ from gramfit.llm.jobs import tokenizer_file
 from gramfit.sources.tables import read_table
 from gramfit.sources.written import saved
 
+#: Characters from which on a text's prediction counts more than its given language.
+LONG_TEXT = 200
+
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Fill in missing languages by prediction; drop null texts and texts without a letter.
+    """Fill in missing languages by prediction, and correct those of long texts; drop null texts and texts without a letter.
 
-    Where no document has a language there is nothing to learn from, and it stays null.
+    A few words say too little about their language, so they keep a given one. Where no document has a
+    language there is nothing to learn from, and it stays null.
     """
     found = language.identify(docs.where(F.col("text").rlike(r"\p{L}")), language.prototypes(docs))
     predicted = F.nullif(F.col("lang_pred"), F.lit(language.UNKNOWN))
-    return found.withColumn("lang", F.coalesce("lang", predicted)).select(*docs.columns)
+    given = F.when(F.length("text") < LONG_TEXT, F.col("lang"))
+    return found.withColumn("lang", F.coalesce(given, predicted, "lang")).select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -65,7 +70,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the documents' tokens into sequences of 1024 with the corpus's mixture of sources."""
+    """Pack the documents' tokens into sequences of 1024 with the corpus's mixture of languages and sources."""
+    docs = docs.withColumn("source", F.to_json(F.struct("lang", "source")))
     return packing.pack(docs, tokenizer_file("byte_bpe_50k.json"), size=1024, end_id=0)
 
 

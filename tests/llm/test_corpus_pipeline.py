@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 import corpus_pipeline
 
@@ -41,3 +42,23 @@ def test_missing_languages_are_filled_in(spark, tmp_out):
     unnamed = docs.withColumn("lang", F.lit(None).cast("string"))
     got = corpus_pipeline.known_language(spark, unnamed, tmp_out).orderBy("doc_id").collect()
     assert [(r["doc_id"], r["lang"]) for r in got] == [(0, None), (1, None), (2, None), (3, None)]
+
+
+def test_wrong_languages_of_long_texts_are_corrected(spark, tmp_out):
+    texts = [("der die das und ist", "de")] * 5 + [("the and of that is", "en")] * 5 + [("die und das der " * 20, "en"), ("die und", "en")]
+    docs = spark.createDataFrame([(i, text, lang, "web", 0) for i, (text, lang) in enumerate(texts)], SCHEMA)
+    got = corpus_pipeline.known_language(spark, docs, tmp_out).orderBy("doc_id").collect()
+    assert [r["lang"] for r in got] == ["de"] * 5 + ["en"] * 5 + ["de", "en"]
+
+
+def test_every_sequence_mixes_the_languages(spark, tmp_out, monkeypatch):
+    letters = {letter: i for i, letter in enumerate(sorted(pre_tokenizers.ByteLevel.alphabet()))}
+    tokenizer = Tokenizer(models.BPE(vocab=letters, merges=[]))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    tokenizer.save(f"{tmp_out}/byte_bpe_50k.json")
+    monkeypatch.setenv("TOKENIZER_DIR", tmp_out)
+    docs = spark.createDataFrame([(i, prose(i), "xa" if i < 40 else "xb", "web", 0) for i in range(80)], SCHEMA).coalesce(1)
+    pieces = corpus_pipeline.packed(spark, docs, tmp_out).toPandas()
+    first = pieces["length"].where(pieces["doc_id"] < 40, 0).groupby(pieces["sequence_id"]).sum()
+    size = pieces["length"].groupby(pieces["sequence_id"]).sum()
+    assert len(size) > 10 and (first / size)[:-2].between(0.3, 0.7).all()
